@@ -3,9 +3,16 @@ tables and returns its result as a DataFrame (nothing is collected)."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shopframe.plans import catalog, customers, orders
+from shopframe.operators.changes import ChangeSet
+from shopframe.plans import (accounts, catalog, customers, engagement, merchandising, ordering, orders,
+                             quality)
+from shopframe.session import scratch_path
+from shopframe.sources import requests
 from shopframe.sources.tables import Shop
 
 
@@ -13,6 +20,27 @@ def _shop(spark: SparkSession, root: str) -> Shop:
     return Shop(spark, root)
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job under the shared checkpoint folder."""
+    return scratch_path(spark, "outputs", name, uuid.uuid4().hex)
+
+
+def _apply(spark: SparkSession, name: str, changes: ChangeSet) -> DataFrame:
+    """Write the job's tables, side outputs, rejected requests and report,
+    then return the report as read back, so it is computed once."""
+    target = output_folder(spark, name)
+    changes.write(target)
+    report_path = os.path.join(target, "report")
+    changes.report.write.mode("overwrite").parquet(report_path)
+    return spark.read.parquet(report_path)
+
+
+def _materialize(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    path = os.path.join(output_folder(spark, name), "result")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Catalog reads
 def product_search(spark: SparkSession, root: str) -> DataFrame:
     return catalog.product_search(_shop(spark, root), term="bottle", min_price="100.00")
@@ -122,3 +150,135 @@ def user_search(spark: SparkSession, root: str) -> DataFrame:
 
 def registered_emails(spark: SparkSession, root: str) -> DataFrame:
     return customers.registered_emails(_shop(spark, root))
+
+
+# Account change jobs
+def register_users(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "register_users", accounts.register_users(_shop(spark, root)))
+
+
+def create_carts(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "create_carts", accounts.create_carts(_shop(spark, root)))
+
+
+def create_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "create_addresses", accounts.create_addresses(_shop(spark, root)))
+
+
+def set_default_address(spark: SparkSession, root: str) -> DataFrame:
+    changes = accounts.set_default_address(_shop(spark, root))
+    _apply(spark, "set_default_address", changes)
+    return changes.tables["addresses"].select("id", "user_id", "is_default")
+
+
+def delete_addresses(spark: SparkSession, root: str) -> DataFrame:
+    changes = accounts.delete_addresses(_shop(spark, root))
+    _apply(spark, "delete_addresses", changes)
+    return changes.tables["addresses"].select("id", "user_id", "is_default")
+
+
+def audit_otp(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "audit_otp", accounts.audit_otp(_shop(spark, root)))
+
+
+# Order change jobs
+def replay_order_status(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "replay_order_status", ordering.replay_order_status(_shop(spark, root)))
+
+
+def checkout_items(spark: SparkSession, root: str) -> DataFrame:
+    return ordering.checkout_items(_shop(spark, root))
+
+
+def checkout_orders(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "checkout_orders", ordering.checkout_orders(_shop(spark, root)))
+
+
+def verify_payments(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "verify_payments", ordering.verify_payments(_shop(spark, root), key="demo-shop-gateway-key"))
+
+
+def apply_gateway_status(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "apply_gateway_status", ordering.apply_gateway_status(_shop(spark, root)))
+
+
+def submit_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "submit_reviews", ordering.submit_reviews(_shop(spark, root)))
+
+
+def delete_orders_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "delete_orders_cascade", ordering.delete_orders_cascade(_shop(spark, root)))
+
+
+def order_notifications(spark: SparkSession, root: str) -> DataFrame:
+    return _materialize(spark, "order_notifications", ordering.order_notifications(_shop(spark, root)))
+
+
+# Catalog change jobs
+def create_categories(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "create_categories", merchandising.create_categories(_shop(spark, root)))
+
+
+def update_products(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "update_products", merchandising.update_products(_shop(spark, root)))
+
+
+def upload_file_check(spark: SparkSession, root: str) -> DataFrame:
+    return merchandising.upload_file_check(_shop(spark, root))
+
+
+def register_media(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "register_media", merchandising.register_media(_shop(spark, root)))
+
+
+def delete_products_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "delete_products_cascade", merchandising.delete_products_cascade(_shop(spark, root)))
+
+
+def stale_media(spark: SparkSession, root: str) -> DataFrame:
+    return merchandising.stale_media(_shop(spark, root))
+
+
+def delete_category_tree(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "delete_category_tree", merchandising.delete_category_tree(_shop(spark, root)))
+
+
+# Replays of per-key sequences
+def delete_users_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "delete_users_cascade", engagement.delete_users_cascade(_shop(spark, root)))
+
+
+def replay_cart(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "replay_cart", engagement.replay_cart(_shop(spark, root)))
+
+
+def replay_likes(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "replay_likes", engagement.replay_likes(_shop(spark, root)))
+
+
+def like_counters(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "like_counters", engagement.like_counters(_shop(spark, root)))
+
+
+def flag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return _materialize(spark, "flag_bursts", engagement.flag_bursts(_shop(spark, root), limit=10, window_seconds=60))
+
+
+# Quality, loading and the change log
+def validate_tables(spark: SparkSession, root: str) -> DataFrame:
+    shop = _shop(spark, root)
+    violations = _materialize(spark, "validate_tables", quality.validate_tables(shop))
+    quality.violation_counts(violations).write.mode("overwrite").parquet(
+        os.path.join(output_folder(spark, "validate_tables"), "counts"))
+    return violations
+
+
+def load_shop_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return quality.load_shop_snapshot(spark, root, output_folder(spark, "load_shop_snapshot"))
+
+
+def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
+    target = output_folder(spark, "ingest_requests")
+    log = _shop(spark, root).api_requests
+    requests.write_ingested(log, os.path.join(target, "changes"), os.path.join(target, "quarantine"))
+    return spark.read.parquet(os.path.join(target, "changes"))

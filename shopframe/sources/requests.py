@@ -32,9 +32,10 @@ def distinct_requests(log: DataFrame, routes: Iterable[str] | None = None,
     if routes is not None:
         df = df.where(F.col("route").isin(list(routes)))
     df = df.select(*columns).dropDuplicates(["seq"])
-    return (df.withColumn("v", jb.parse("body"))
-              .withColumn("malformed", ~jb.body_ok("body"))
-              .withColumn("path_id", paths.path_id("path")))
+    df = df.withColumn("v", jb.parse("body")).withColumn("malformed", ~jb.body_ok("body"))
+    if "path" in df.columns:
+        df = df.withColumn("path_id", paths.path_id("path"))
+    return df
 
 
 def ingest_requests(log: DataFrame) -> DataFrame:
