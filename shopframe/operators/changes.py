@@ -63,5 +63,11 @@ def new_ids(rows: DataFrame, existing: DataFrame, order: Sequence[str] = ("seq",
     return numbered.withColumn(name, base + F.col("_new_pos")).drop("_new_pos")
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Materialise a job's per-request decisions once (a reliable checkpoint
+    in the shared folder); the report and the appended rows both read it."""
+    return df.checkpoint(eager=True)
+
+
 def anti(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
     return df.join(keys, on, "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopframe import schemas
 from shopframe.functions import body as jb
 from shopframe.operators import acceptance, scan
-from shopframe.operators.changes import ChangeSet, first_reason, new_ids
+from shopframe.operators.changes import ChangeSet, first_reason, new_ids, settle
 from shopframe.sources.requests import distinct_requests
 from shopframe.sources.tables import Shop
 
@@ -48,9 +48,9 @@ def register_users(shop: Shop) -> ChangeSet:
     live = reqs.where(~F.col("malformed") & ~F.col("taken_before"))
     candidates = live.where(~F.col("invalid"))
     won = acceptance.accept_unique(candidates, ["email", "phone"]).withColumn("_won", F.lit(True))
-    accepted = candidates.join(won, "seq")
-    acc_email = accepted.select(F.col("email").alias("_ae"), F.col("seq").alias("_aes"))
-    acc_phone = accepted.select(F.col("phone").alias("_ap"), F.col("seq").alias("_aps"))
+    winners = candidates.join(won, "seq")
+    acc_email = winners.select(F.col("email").alias("_ae"), F.col("seq").alias("_aes"))
+    acc_phone = winners.select(F.col("phone").alias("_ap"), F.col("seq").alias("_aps"))
     out = (reqs.join(won, "seq", "left")
                .join(acc_email, reqs["email"] == acc_email["_ae"], "left")
                .join(acc_phone, reqs["phone"] == acc_phone["_ap"], "left"))
@@ -60,8 +60,11 @@ def register_users(shop: Shop) -> ChangeSet:
         (F.col("taken_before") | taken_later, "taken"),
         (F.col("invalid"), "invalid"),
         (F.col("_won").isNull(), "taken"))
+    out = settle(out.withColumn("_reason", reason))
+    reason = F.col("_reason")
     report = out.select("seq", reason.isNull().alias("accepted"), reason.alias("reason"), "email", "phone",
                         F.when(reason.isNull(), F.col("role_in")).alias("role"))
+    accepted = out.where(reason.isNull())
     new_accounts = new_ids(accepted.select("seq", "ts", "name", "gender", "email", "phone", "role_in"),
                            shop.accounts, name="id")
     accounts = new_accounts.select(
@@ -89,6 +92,8 @@ def create_carts(shop: Shop) -> ChangeSet:
     out = reqs.join(winners, "seq", "left")
     reason = first_reason((F.col("malformed"), "malformed"), (F.col("_uid").isNull(), "unknown_user"),
                           (F.col("_won").isNull(), "exists"))
+    out = settle(out.withColumn("_reason", reason))
+    reason = F.col("_reason")
     report = out.select("seq", "user_id", reason.isNull().alias("accepted"), reason.alias("reason"))
     accepted = out.where(reason.isNull()).select("seq", "user_id", F.col("ts").alias("created_at"))
     carts = new_ids(accepted, shop.carts).select("id", "user_id", "created_at")
@@ -118,6 +123,8 @@ def create_addresses(shop: Shop) -> ChangeSet:
                           (F.col("_stored").isNotNull(), "exists"),
                           (F.col("_known").isNull(), "unknown_user"),
                           (F.col("_won").isNull(), "exists"))
+    out = settle(out.withColumn("_reason", reason))
+    reason = F.col("_reason")
     report = out.select("seq", "user_id", reason.isNull().alias("accepted"), reason.alias("reason"))
     accepted = out.where(reason.isNull()).select("seq", *key, "is_default")
     added = new_ids(accepted, shop.addresses).select("id", *key, "is_default")

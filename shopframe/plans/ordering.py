@@ -12,7 +12,7 @@ from shopframe import schemas
 from shopframe.functions import body as jb
 from shopframe.functions import paths
 from shopframe.operators import acceptance
-from shopframe.operators.changes import ChangeSet, first_reason, new_ids
+from shopframe.operators.changes import ChangeSet, first_reason, new_ids, settle
 from shopframe.sources.requests import distinct_requests
 from shopframe.sources.tables import Shop
 
@@ -149,6 +149,7 @@ def checkout_orders(shop: Shop) -> ChangeSet:
                         F.when(ok, F.coalesce(F.col("_n"), F.lit(0))).otherwise(0).cast("int").alias("line_count"),
                         F.when(ok, pay_status).alias("payment_status"),
                         "ts", "address_id", "total", "payment_method")
+    report = settle(report)
     accepted = report.where("accepted")
     new_orders = new_ids(accepted.select("seq", "ts", "user_id", "address_id", "total", "payment_method",
                                          "payment_status"), shop.order_headers)
@@ -214,6 +215,7 @@ def verify_payments(shop: Shop, key: str = "demo-shop-gateway-key") -> ChangeSet
     ok = reason.isNull()
     report = out.select("seq", "order_id", "valid", ok.alias("accepted"), reason.alias("reason"),
                         ok.alias("is_paid"), "ts", "_ouser", "gw_payment", "signature")
+    report = settle(report)
     acc = report.where("accepted")
     pays = new_ids(acc, shop.payments).select(
         "id", "order_id", F.col("_ouser").alias("user_id"), F.lit("razorpay").alias("payment_method"),
@@ -295,6 +297,7 @@ def submit_reviews(shop: Shop) -> ChangeSet:
     rounded = F.when(ok, F.col("_rating").cast("decimal(2,1)"))
     report = out.select("seq", "user_id", "product_id", ok.alias("accepted"), reason.alias("reason"),
                         rounded.alias("rating"), "ts", "comment")
+    report = settle(report)
     latest = (report.where("accepted").groupBy("user_id", "product_id")
               .agg(F.max_by(F.struct("rating", "comment", "ts", "seq"), "seq").alias("_l")))
     revs = shop.reviews

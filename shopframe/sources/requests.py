@@ -21,17 +21,24 @@ LOG_COLUMNS = ("seq", "ts", "route", "path", "actor_id", "actor_role", "ip", "bo
 
 
 def distinct_requests(log: DataFrame, routes: Iterable[str] | None = None,
-                      columns: Iterable[str] = LOG_COLUMNS) -> DataFrame:
+                      columns: Iterable[str] = LOG_COLUMNS, materialize: bool = True) -> DataFrame:
     """One row per ``seq`` for the given routes, with the parsed body ``v``.
 
     Adds ``v`` (VARIANT, NULL when the body is absent or does not parse),
     ``malformed`` (a body is present but is not one JSON object) and
     ``path_id`` (the integer after the last '/').
+
+    Copies of a request are identical, so ``distinct`` over the projected
+    columns removes them with a hash aggregate. A job reads its slice in
+    several branches; with ``materialize`` the slice is checkpointed once
+    so the log is scanned once per job.
     """
     df = log
     if routes is not None:
         df = df.where(F.col("route").isin(list(routes)))
-    df = df.select(*columns).dropDuplicates(["seq"])
+    df = df.select(*columns).distinct()
+    if materialize:
+        df = df.checkpoint(eager=True)
     df = df.withColumn("v", jb.parse("body")).withColumn("malformed", ~jb.body_ok("body"))
     if "path" in df.columns:
         df = df.withColumn("path_id", paths.path_id("path"))
@@ -45,7 +52,7 @@ def ingest_requests(log: DataFrame) -> DataFrame:
     ``body_ok`` is true when the body is absent or one JSON object; otherwise
     ``reason`` is 'malformed'.
     """
-    df = log.select("seq", "ts", "route", "actor_id", "path", "body").dropDuplicates(["seq"])
+    df = log.select("seq", "ts", "route", "actor_id", "path", "body").distinct()
     ok = jb.body_ok("body")
     return df.select(
         "seq", "ts", "route", "actor_id",
@@ -58,7 +65,7 @@ def ingest_requests(log: DataFrame) -> DataFrame:
 
 def quarantine(log: DataFrame) -> DataFrame:
     """Distinct requests whose body is not valid JSON, with the raw text."""
-    df = log.select("seq", "ts", "route", "path", "body").dropDuplicates(["seq"])
+    df = log.select("seq", "ts", "route", "path", "body").distinct()
     return df.where(~jb.body_ok("body"))
 
 
