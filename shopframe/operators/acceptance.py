@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CHECKPOINT_EVERY = 3
 
 
 def first_per_key(candidates: DataFrame, key: Sequence[str], order: str = "seq") -> DataFrame:
@@ -46,10 +45,10 @@ def accept_unique(candidates: DataFrame, keys: Sequence[str], order: str = "seq"
         clash = clash | (F.coalesce(F.col("_n_" + k), F.lit(1)) > 1)
     pending = pending.withColumn("_clash", clash).drop(*["_n_" + k for k in keys])
     accepted = pending.where(~F.col("_clash")).select(id_col)
-    pending = pending.where(F.col("_clash")).drop("_clash")
-    rounds = 0
+    # Each round reads the undecided rows several times; checkpointing them
+    # every round keeps the plan of the next round flat.
+    pending = pending.where(F.col("_clash")).drop("_clash").checkpoint(eager=True)
     while not pending.isEmpty():
-        rounds += 1
         marked = pending
         for k in keys:
             mins = pending.where(F.col(k).isNotNull()).groupBy(k).agg(F.min(order).alias("_m_" + k))
@@ -65,8 +64,6 @@ def accept_unique(candidates: DataFrame, keys: Sequence[str], order: str = "seq"
             taken = winners.where(F.col(k).isNotNull()).select(k).distinct()
             hit = losers.join(taken, k, "left_semi").select(id_col)
             blocked = hit if blocked is None else blocked.unionByName(hit)
-        pending = losers.join(blocked, id_col, "left_anti")
-        if rounds % _CHECKPOINT_EVERY == 0:
-            pending = pending.checkpoint(eager=True)
-            accepted = accepted.checkpoint(eager=True)
+        pending = losers.join(blocked, id_col, "left_anti").checkpoint(eager=True)
+        accepted = accepted.checkpoint(eager=True)
     return accepted

@@ -34,11 +34,12 @@ def register_users(shop: Shop) -> ChangeSet:
         jb.get(v, "gender", "string").alias("gender"),
         F.when(F.col("route") == SIGNUP, F.lit("customer")).otherwise(F.coalesce(body_role, F.lit("customer")))
         .alias("role_in"))
+    too_long = F.lit(False)
+    for col, limit in (("name", "name"), ("email", "email"), ("phone", "phone"), ("role_in", "role")):
+        too_long = too_long | F.coalesce(F.length(col) > limits[limit], F.lit(False))
     invalid = (F.col("email").isNull() | F.col("phone").isNull() | F.col("gender").isNull()
-               | ~F.col("gender").isin(*schemas.GENDERS)
-               | (F.length("name") > limits["name"]) | (F.length("email") > limits["email"])
-               | (F.length("phone") > limits["phone"]) | (F.length("role_in") > limits["role"]))
-    reqs = reqs.withColumn("invalid", F.coalesce(invalid, F.lit(True)))
+               | ~F.coalesce(F.col("gender").isin(*schemas.GENDERS), F.lit(False)) | too_long)
+    reqs = reqs.withColumn("invalid", invalid)
     emails = shop.accounts.select(F.col("email").alias("_te")).where(F.col("_te").isNotNull()).distinct()
     phones = shop.accounts.select(F.col("phone").alias("_tp")).where(F.col("_tp").isNotNull()).distinct()
     reqs = (reqs.join(emails, reqs["email"] == emails["_te"], "left")
