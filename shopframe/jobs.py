@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopframe.operators.changes import ChangeSet
 from shopframe.plans import (accounts, catalog, customers, engagement, merchandising, ordering, orders,
-                             quality)
+                             quality, snapshot)
 from shopframe.session import scratch_path
 from shopframe.sources import requests
 from shopframe.sources.tables import Shop
@@ -282,3 +282,8 @@ def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
     log = _shop(spark, root).api_requests
     requests.write_ingested(log, os.path.join(target, "changes"), os.path.join(target, "quarantine"))
     return spark.read.parquet(os.path.join(target, "changes"))
+
+
+def refresh_snapshot_from_log(spark: SparkSession, root: str) -> DataFrame:
+    target = output_folder(spark, "refresh_snapshot_from_log")
+    return snapshot.refresh_snapshot_from_log(_shop(spark, root), target)
