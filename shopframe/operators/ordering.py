@@ -40,10 +40,21 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
 
 
 def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                    name: str = "position") -> DataFrame:
-    """Number rows 1..n inside each key group (a partitioned window)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+                    name: str = "position", chunk: Column | None = None) -> DataFrame:
+    """Number rows 1..n inside each key group in ``order``.
+
+    Without ``chunk`` this is a window partitioned by the keys. With a
+    ``chunk`` column that is non-decreasing along ``order`` (such as the day
+    of a timestamp), the position is a running count computed per (key,
+    chunk) plus the rows of the key's earlier chunks, so one key with a huge
+    share of the rows is still numbered by many tasks.
+    """
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w))
+    from shopframe.operators import scan
+    out = scan.running(df, keys, order, chunk, [scan.Running(name, "sum", F.lit(1))])
+    return out.withColumn(name, F.col(name).cast("int"))
 
 
 def first_per_key(df: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:

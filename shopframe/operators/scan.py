@@ -46,14 +46,15 @@ def _combine(func: str, carried: Column, inner: Column) -> Column:
     return F.least(carried, inner)
 
 
-def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
+def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column,
             specs: Sequence[Running]) -> DataFrame:
     """Add each running aggregate of ``specs`` per ``keys`` in ``order``.
 
     ``chunk`` must be non-decreasing along ``order`` within a key (for a log
     ordered by seq, an hour of ``ts`` is such a column).
     """
-    keys, order = list(keys), list(order)
+    keys = list(keys)
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
     base = df
     for s in specs:
         base = base.withColumn("_v_" + s.name, s.expr)
@@ -68,7 +69,13 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Col
     w_chunks = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(*keys, _CHUNK, *[_agg(s.func, F.col("_t_" + s.name)).over(w_chunks).alias("_c_" + s.name)
                                              for s in specs])
-    out = out.join(carried, [*keys, _CHUNK], "left")
+    # NULL is a key like any other here, so the join is null-safe.
+    renamed = carried.select(*[F.col(k).alias("_ck_" + k) for k in keys], F.col(_CHUNK).alias("_ck_chunk"),
+                             *[F.col("_c_" + s.name) for s in specs])
+    cond = F.col(_CHUNK) == F.col("_ck_chunk")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col("_ck_" + k))
+    out = out.join(renamed, cond, "left").drop(*["_ck_" + k for k in keys], "_ck_chunk")
     for s in specs:
         out = out.withColumn(s.name, _combine(s.func, F.col("_c_" + s.name), F.col("_in_" + s.name)))
     drop = [_CHUNK] + [p + s.name for s in specs for p in ("_v_", "_in_", "_c_")]
@@ -78,3 +85,10 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Col
 def hour_chunk(ts: str = "ts") -> Column:
     """Hours since the epoch: a chunk column for logs ordered by time."""
     return F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(3_600_000_000)).cast("bigint")
+
+
+def day_chunk_desc(ts: str) -> Column:
+    """Days since the epoch, negated, with NULL first: a chunk column for an
+    order of ``ts`` descending with NULLs first."""
+    days = F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(86_400_000_000)).cast("bigint")
+    return F.coalesce(-days, F.lit(-(1 << 62)))

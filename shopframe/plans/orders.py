@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopframe.operators import nesting, ordering
+from shopframe.operators import nesting, ordering, scan
 from shopframe.sources.tables import Shop
 
 HISTORY_ITEM = ("struct<product_id:bigint,name:string,discount_price:decimal(10,2),quantity:int,"
@@ -61,7 +61,8 @@ def order_history(shop: Shop) -> DataFrame:
     items = _nest_items(enriched_lines(shop, headers, True), "image", True)
     out = headers.join(items, "order_id")
     out = ordering.position_within(out, ["user_id"], [F.col("created_at").desc_nulls_first(),
-                                                      F.col("order_id").desc()])
+                                                      F.col("order_id").desc()],
+                                   chunk=scan.day_chunk_desc("created_at"))
     return out.select("order_id", "user_id", "status", "total", "payment_method", "created_at",
                       F.col("position").cast("int").alias("position"), "items")
 
