@@ -287,3 +287,28 @@ def ingest_requests(spark: SparkSession, root: str) -> DataFrame:
 def refresh_snapshot_from_log(spark: SparkSession, root: str) -> DataFrame:
     target = output_folder(spark, "refresh_snapshot_from_log")
     return snapshot.refresh_snapshot_from_log(_shop(spark, root), target)
+
+
+# Edits whose routes may be absent from a log (the reports are then empty)
+def update_users(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "update_users", accounts.update_users(_shop(spark, root)))
+
+
+def update_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "update_addresses", accounts.update_addresses(_shop(spark, root)))
+
+
+def rename_categories(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "rename_categories", merchandising.rename_categories(_shop(spark, root)))
+
+
+def create_products(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "create_products", merchandising.create_products(_shop(spark, root)))
+
+
+def delete_product_images(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "delete_product_images", merchandising.delete_product_images(_shop(spark, root)))
+
+
+def category_media_upload(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "category_media_upload", merchandising.category_media_upload(_shop(spark, root)))

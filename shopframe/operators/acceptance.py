@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -67,3 +67,49 @@ def accept_unique(candidates: DataFrame, keys: Sequence[str], order: str = "seq"
         pending = losers.join(blocked, id_col, "left_anti").checkpoint(eager=True)
         accepted = accepted.checkpoint(eager=True)
     return accepted
+
+
+def clashing_updates(snapshot: DataFrame, checked: DataFrame, eligible: DataFrame,
+                     key_sets: Sequence[Sequence[str]], id_col: str = "target_id") -> DataFrame:
+    """Updates that would give a row a unique-key value another row holds at
+    that moment, when earlier accepted updates change who holds what.
+
+    ``snapshot`` has ``id`` and the key columns; ``checked`` and ``eligible``
+    have ``seq``, ``id_col`` (the row to change) and the key columns.
+    ``checked`` are the updates to test (the clash check comes before other
+    checks); ``eligible`` are those accepted unless they clash. A key set
+    whose values include NULL never clashes.
+
+    Who holds a value over time depends on which updates are accepted, so the
+    answer is a fixed point: assume every eligible update is accepted, find
+    clashes against the holder intervals this gives, drop clashing updates,
+    and repeat until the accepted set stops changing. A decision only
+    depends on earlier requests, so each round settles at least one more
+    step of the dependency chain. Returns the ``seq`` of clashing updates.
+    """
+    keys = sorted({k for ks in key_sets for k in ks})
+    snap = snapshot.select(F.col("id").alias("_holder"), F.lit(-1).cast("bigint").alias("_start"), *keys)
+    accepted = eligible.select("seq", id_col, *keys).checkpoint(eager=True)
+    previous = None
+    while True:
+        events = snap.unionByName(accepted.select(F.col(id_col).alias("_holder"), F.col("seq").alias("_start"), *keys))
+        w = Window.partitionBy("_holder").orderBy("_start")
+        held = events.withColumn("_end", F.lead("_start").over(w))
+        hits = None
+        for ks in key_sets:
+            ks = list(ks)
+            cond = F.lit(True)
+            for k in ks:
+                cond = cond & F.col(k).isNotNull()
+            h = held.where(cond).select("_holder", "_start", "_end", *ks)
+            c = checked.where(cond).select("seq", id_col, *ks)
+            hit = (c.join(h, ks).where((F.col("_holder") != F.col(id_col)) & (F.col("_start") < F.col("seq"))
+                                       & (F.col("_end").isNull() | (F.col("seq") < F.col("_end"))))
+                   .select("seq"))
+            hits = hit if hits is None else hits.unionByName(hit)
+        hits = hits.distinct().checkpoint(eager=True)
+        nxt = eligible.select("seq", id_col, *keys).join(hits, "seq", "left_anti").checkpoint(eager=True)
+        if previous is not None and nxt.count() == previous.count() and \
+                nxt.join(previous, "seq", "left_anti").isEmpty():
+            return hits
+        previous, accepted = nxt, nxt

@@ -243,3 +243,68 @@ def audit_otp(shop: Shop, lifetime_minutes: int = 5) -> ChangeSet:
         F.when(cleared, None).when(F.col("_last").isNotNull(), F.col("_last.exp")).otherwise(F.col("otp_expires_at")).alias("otp_expires_at"),
         "created_at").select(*shop.accounts.columns)
     return ChangeSet(report, {"accounts": accounts})
+
+
+USER_FIELDS = ("name", "email", "phone", "gender", "role")
+
+
+def update_users(shop: Shop) -> ChangeSet:
+    """Account edits: every field is overwritten (NULLs included) unless the
+    email or phone is held by another account at that moment, the account
+    does not exist, or a column rule would be broken."""
+    reqs = distinct_requests(shop.api_requests, ["PUT /login/users/:id"])
+    v = F.col("v")
+    reqs = reqs.select("seq", "ts", "malformed", F.col("path_id").alias("target_id"),
+                       *[jb.get(v, f, "string").alias(f) for f in USER_FIELDS])
+    limits = schemas.LENGTH_LIMITS["accounts"]
+    too_long = F.lit(False)
+    for c in ("name", "email", "phone", "role"):
+        too_long = too_long | F.coalesce(F.length(c) > limits[c], F.lit(False))
+    invalid = (F.col("email").isNull() | F.col("phone").isNull()
+               | ~F.coalesce(F.col("gender").isin(*schemas.GENDERS), F.lit(False)) | too_long)
+    exists = shop.accounts.select(F.col("id").alias("target_id")).distinct().withColumn("_found", F.lit(True))
+    reqs = settle(reqs.withColumn("_invalid", invalid).join(exists, "target_id", "left"))
+    live = reqs.where(~F.col("malformed"))
+    eligible = live.where(F.col("_found").isNotNull() & ~F.col("_invalid"))
+    clashes = acceptance.clashing_updates(shop.accounts, live, eligible, [["email"], ["phone"]])
+    out = reqs.join(clashes.withColumn("_taken", F.lit(True)), "seq", "left")
+    reason = first_reason((F.col("malformed"), "malformed"), (F.col("_taken").isNotNull(), "taken"),
+                          (F.col("_found").isNull(), "not_found"), (F.col("_invalid"), "invalid"))
+    report = out.select("seq", F.col("target_id").alias("user_id"), reason.isNull().alias("accepted"),
+                        reason.alias("reason"))
+    last = (out.where(reason.isNull()).groupBy("target_id")
+            .agg(F.max_by(F.struct(*USER_FIELDS), "seq").alias("_u")))
+    acc = shop.accounts.join(last, shop.accounts["id"] == last["target_id"], "left")
+    cols = [F.when(F.col("_u").isNotNull(), F.col("_u." + c)).otherwise(F.col(c)).alias(c) if c in USER_FIELDS
+            else F.col(c) for c in shop.accounts.columns]
+    return ChangeSet(report, {"accounts": acc.select(*cols)})
+
+
+ADDRESS_EDIT_FIELDS = ADDRESS_FIELDS[1:]
+
+
+def update_addresses(shop: Shop) -> ChangeSet:
+    """Address edits: the user must exist and own the address; the seven
+    address fields are overwritten (NULLs included) unless the result would
+    repeat another address of all eight columns at that moment."""
+    reqs = distinct_requests(shop.api_requests, ["PUT /address/edit/:id"])
+    v = F.col("v")
+    reqs = reqs.select("seq", "malformed", F.col("path_id").alias("target_id"),
+                       jb.get(v, "user_id", "bigint").alias("user_id"),
+                       *[jb.get(v, f, "string").alias(f) for f in ADDRESS_EDIT_FIELDS])
+    users = shop.accounts.select(F.col("id").alias("user_id")).distinct().withColumn("_user", F.lit(True))
+    owned = shop.addresses.select(F.col("id").alias("target_id"), "user_id").withColumn("_owned", F.lit(True))
+    reqs = settle(reqs.join(users, "user_id", "left").join(owned, ["target_id", "user_id"], "left"))
+    eligible = reqs.where(~F.col("malformed") & F.col("_user").isNotNull() & F.col("_owned").isNotNull())
+    clashes = acceptance.clashing_updates(shop.addresses, eligible, eligible, [list(ADDRESS_FIELDS)])
+    out = reqs.join(clashes.withColumn("_clash", F.lit(True)), "seq", "left")
+    reason = first_reason((F.col("malformed"), "malformed"), (F.col("_user").isNull(), "unknown_user"),
+                          (F.col("_owned").isNull(), "not_found"), (F.col("_clash").isNotNull(), "exists"))
+    report = out.select("seq", F.col("target_id").alias("address_id"), "user_id",
+                        reason.isNull().alias("accepted"), reason.alias("reason"))
+    last = (out.where(reason.isNull()).groupBy("target_id")
+            .agg(F.max_by(F.struct(*ADDRESS_EDIT_FIELDS), "seq").alias("_u")))
+    a = shop.addresses.join(last, shop.addresses["id"] == last["target_id"], "left")
+    cols = [F.when(F.col("_u").isNotNull(), F.col("_u." + c)).otherwise(F.col(c)).alias(c)
+            if c in ADDRESS_EDIT_FIELDS else F.col(c) for c in shop.addresses.columns]
+    return ChangeSet(report, {"addresses": a.select(*cols)})

@@ -44,6 +44,30 @@ API_REQUESTS = _struct(("seq", L), ("request_id", S), ("ts", TS), ("received_at"
                        ("route", S), ("path", S), ("actor_id", L), ("actor_role", S), ("ip", S),
                        ("user_agent", S), ("body", S))
 
+D = T.DateType()
+COUPONS = _struct(("id", L), ("code", S), ("discount_percent", I), ("valid_from", D), ("valid_to", D),
+                  ("is_active", B))
+SHIPPING = _struct(("id", L), ("order_id", L), ("shipping_status", S), ("estimated_delivery", D),
+                   ("tracking_number", S))
+JOB_LISTINGS = _struct(("id", L), ("title", S), ("location", S), ("job_type", S), ("skills", S), ("experience", S))
+BLOGS = _struct(("id", L), ("title", S), ("url_reference", S), ("summary", S), ("content", S), ("category", S),
+                ("author", S), ("image_url", S), ("created_at", TS), ("updated_at", TS),
+                ("estimated_read_time", S), ("likes", I))
+BLOG_COMMENTS = _struct(("id", L), ("blog_id", L), ("user_id", L), ("comment", S), ("likes", I), ("posted_at", TS))
+LIKES = _struct(("id", L), ("user_id", L), ("target_type", S), ("target_id", L), ("liked_at", TS))
+WISHLISTS = _struct(("id", L), ("user_id", L), ("product_id", L))
+
+# Tables of the shop schema that the snapshots do not carry.
+CONTENT_TABLES: dict[str, T.StructType] = {
+    "coupons": COUPONS,
+    "shipping": SHIPPING,
+    "job_listings": JOB_LISTINGS,
+    "blogs": BLOGS,
+    "blog_comments": BLOG_COMMENTS,
+    "likes": LIKES,
+    "wishlists": WISHLISTS,
+}
+
 # The eleven snapshot tables, by table name.
 SNAPSHOT_TABLES: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
@@ -59,7 +83,7 @@ SNAPSHOT_TABLES: dict[str, T.StructType] = {
     "cart_items": CART_ITEMS,
 }
 
-ALL_TABLES: dict[str, T.StructType] = {**SNAPSHOT_TABLES, "api_requests": API_REQUESTS}
+ALL_TABLES: dict[str, T.StructType] = {**SNAPSHOT_TABLES, "api_requests": API_REQUESTS, **CONTENT_TABLES}
 
 # Allowed values of the CHECK-constrained text columns (case-sensitive).
 GENDERS = ("Male", "Female", "Others")

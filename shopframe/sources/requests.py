@@ -73,3 +73,20 @@ def write_ingested(log: DataFrame, change_log_path: str, quarantine_path: str) -
     """Write the typed change log and the quarantine of malformed bodies."""
     ingest_requests(log).write.mode("overwrite").parquet(change_log_path)
     quarantine(log).write.mode("overwrite").parquet(quarantine_path)
+
+
+def read_changes(spark, path: str, schema, corrupt_column: str = "_corrupt_record") -> tuple[DataFrame, DataFrame]:
+    """Load a JSON-lines change log with a declared schema.
+
+    Returns (rows, set_aside): lines that do not parse are kept whole in
+    ``corrupt_column`` and returned separately instead of failing the job.
+    """
+    from pyspark.sql import types as T
+
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(corrupt_column, T.StringType(), True)])
+    raw = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", corrupt_column).json(path))
+    raw = raw.checkpoint(eager=True)
+    good = raw.where(F.col(corrupt_column).isNull()).drop(corrupt_column)
+    bad = raw.where(F.col(corrupt_column).isNotNull()).select(corrupt_column)
+    return good, bad

@@ -67,3 +67,17 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 def max_id(df: DataFrame, column: str = "id"):
     """The table's largest id (0 when empty) as a scalar-subquery column."""
     return df.select(F.coalesce(F.max(column), F.lit(0)).cast("bigint")).scalar()
+
+
+def create_tables(spark: SparkSession, location: str, names=None) -> list[str]:
+    """Create, as empty typed Parquet tables, whichever of the named tables
+    (all shop tables by default) do not exist under ``location``; existing
+    tables are left alone. Returns the names created."""
+    created = []
+    for name in names or [n for n in schemas.ALL_TABLES if n != "api_requests"]:
+        path = table_path(location, name)
+        if os.path.exists(path):
+            continue
+        empty_table(spark, name).write.mode("ignore").parquet(path)
+        created.append(name)
+    return created

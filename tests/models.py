@@ -618,3 +618,52 @@ def ingest_requests(root):
         out.append((r["seq"], r["ts"], r["route"], r["actor_id"], path_id(r["path"]), query_id(r["path"]),
                     ok, None if ok else "malformed"))
     return out
+
+
+def update_products(root):
+    prods = {p["id"]: dict(p) for p in table(root, "products")}
+    cats = {c["id"] for c in table(root, "categories")}
+    out = []
+    for r in requests(root, {"PUT /product/products/:id"}):
+        o = r["obj"]
+        pid = path_id(r["path"])
+        if r["malformed"]:
+            out.append((r["seq"], pid, False, "malformed")); continue
+        if pid not in prods:
+            out.append((r["seq"], pid, False, "not_found")); continue
+        name, cat = as_str(o.get("name")), as_int(o.get("category_id"))
+        if name is not None and cat is not None and any(
+                q != pid and p["name"] == name and p["category_id"] == cat for q, p in prods.items()):
+            out.append((r["seq"], pid, False, "conflict")); continue
+        if not isinstance(o.get("specifications"), dict):
+            out.append((r["seq"], pid, False, "invalid_specifications")); continue
+        price, disc = as_dec(o.get("price")), as_dec(o.get("discount_price"))
+        if ((price is not None and price < 0) or (disc is not None and disc < 0)
+                or (name is not None and len(name) > 255) or (cat is not None and cat not in cats)):
+            out.append((r["seq"], pid, False, "invalid")); continue
+        prods[pid].update(name=name, category_id=cat)
+        out.append((r["seq"], pid, True, None))
+    return out
+
+
+def update_users(root):
+    users = {a["id"]: dict(a) for a in table(root, "accounts")}
+    out = []
+    for r in requests(root, {"PUT /login/users/:id"}):
+        o = r["obj"]
+        uid = path_id(r["path"])
+        email, phone, gender, name, role = (as_str(o.get(k)) for k in ("email", "phone", "gender", "name", "role"))
+        if r["malformed"]:
+            out.append((r["seq"], uid, False, "malformed")); continue
+        if any(q != uid and ((email is not None and a["email"] == email) or (phone is not None and a["phone"] == phone))
+               for q, a in users.items()):
+            out.append((r["seq"], uid, False, "taken")); continue
+        if uid not in users:
+            out.append((r["seq"], uid, False, "not_found")); continue
+        if (email is None or phone is None or gender not in ("Male", "Female", "Others")
+                or (name is not None and len(name) > 100) or len(email) > 100 or len(phone) > 20
+                or (role is not None and len(role) > 20)):
+            out.append((r["seq"], uid, False, "invalid")); continue
+        users[uid].update(email=email, phone=phone)
+        out.append((r["seq"], uid, True, None))
+    return out
