@@ -64,8 +64,10 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], c
     for s in specs:
         frame = w_inner.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
         out = out.withColumn("_in_" + s.name, _agg(s.func, F.col("_v_" + s.name)).over(frame))
-    totals = base.groupBy(*keys, _CHUNK).agg(*[_agg(s.func, F.col("_v_" + s.name)).alias("_t_" + s.name)
-                                               for s in specs])
+    # Aggregated from the windowed rows, which are already partitioned by
+    # (key, chunk), so the totals need no second shuffle of the data.
+    totals = out.groupBy(*keys, _CHUNK).agg(*[_agg(s.func, F.col("_v_" + s.name)).alias("_t_" + s.name)
+                                              for s in specs])
     w_chunks = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(*keys, _CHUNK, *[_agg(s.func, F.col("_t_" + s.name)).over(w_chunks).alias("_c_" + s.name)
                                              for s in specs])

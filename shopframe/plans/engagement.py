@@ -159,9 +159,11 @@ def replay_cart(shop: Shop, commands: DataFrame | None = None) -> ChangeSet:
     return ChangeSet(report, {"cart_items": items})
 
 
-def like_toggles(shop: Shop) -> DataFrame:
+def like_toggles(shop: Shop, reqs: DataFrame | None = None) -> DataFrame:
     """Like requests with their decision (malformed, unauthenticated, invalid)."""
-    reqs = distinct_requests(shop.api_requests, [LIKE_ROUTE])
+    if reqs is None:
+        reqs = distinct_requests(shop.api_requests, [LIKE_ROUTE])
+    reqs = reqs.where(F.col("route") == LIKE_ROUTE)
     t = jb.get(F.col("v"), "target_type", "string")
     reqs = reqs.select("seq", "ts", "malformed", F.col("actor_id").alias("user_id"), t.alias("target_type"),
                        F.col("path_id").alias("target_id"))
@@ -194,12 +196,13 @@ def like_counters(shop: Shop) -> ChangeSet:
     S_n + max(0, -min_k S_k). The toggle parity and the running sums are
     prefix aggregates per key, computed without a single-task window.
     """
-    toggles = like_toggles(shop).where("accepted")
+    both = distinct_requests(shop.api_requests, [LIKE_ROUTE, BUMP_ROUTE])
+    toggles = like_toggles(shop, both).where("accepted")
     parity = scan.running(toggles, ["user_id", "target_type", "target_id"], ["seq"], scan.hour_chunk("ts"),
                           [scan.Running("_nth", "sum", F.lit(1))])
     deltas = parity.select("seq", "ts", "target_type", "target_id",
                            F.when(F.col("_nth") % 2 == 1, 1).otherwise(-1).alias("delta"), F.lit(0).alias("bump"))
-    bumps = distinct_requests(shop.api_requests, [BUMP_ROUTE]).where(~F.col("malformed")).select(
+    bumps = both.where((F.col("route") == BUMP_ROUTE) & ~F.col("malformed")).select(
         "seq", "ts", F.lit("blog").alias("target_type"), F.col("path_id").alias("target_id"),
         F.lit(1).alias("delta"), F.lit(1).alias("bump"))
     events = deltas.unionByName(bumps)
