@@ -52,7 +52,10 @@ def replay_order_status(shop: Shop, commands: DataFrame | None = None) -> Change
     cmds = cmds.join(orders, "order_id", "left")
     valid = cmds.where(~F.col("malformed") & F.col("to_status").isin(*schemas.ORDER_TARGETS)
                        & F.col("_exists").isNotNull()).select("order_id", "seq", "to_status")
-    state = orders.select("order_id", F.col("_initial").alias("_state"), F.lit(-1).cast("bigint").alias("_at"))
+    # Only orders that received a valid command take part in the rounds.
+    valid = valid.checkpoint(eager=True)
+    state = (orders.join(valid.select("order_id").distinct(), "order_id", "left_semi")
+             .select("order_id", F.col("_initial").alias("_state"), F.lit(-1).cast("bigint").alias("_at")))
     accepted = None
     for _ in range(len(schemas.ORDER_TRANSITIONS) + 1):
         cand = (valid.join(state, "order_id")
