@@ -7,6 +7,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopframe.operators.changes import ChangeSet
 from shopframe.plans import (accounts, catalog, customers, engagement, merchandising, ordering, orders,
@@ -112,7 +113,10 @@ def order_payment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_order_documents(spark: SparkSession, root: str) -> DataFrame:
-    return orders.export_order_documents(_shop(spark, root))
+    target = output_folder(spark, "export_order_documents")
+    orders.export_order_documents(_shop(spark, root), os.path.join(target, "json"))
+    return spark.read.text(os.path.join(target, "json")).select(
+        F.get_json_object("value", "$.id").cast("bigint").alias("order_id"), F.col("value").alias("doc"))
 
 
 def top_products_by_units(spark: SparkSession, root: str) -> DataFrame:

@@ -151,20 +151,23 @@ def top_products_by_units(shop: Shop, k: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "product_id", "name", "units", "lines")
 
 
-def approx_buyers_per_product(shop: Shop, rsd: float = 0.01) -> DataFrame:
+def approx_buyers_per_product(shop: Shop, lg_k: int = 14, exact_below: int = 200) -> DataFrame:
     """Estimated distinct buyers per product.
 
-    HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size sketch per
-    product, merged map-side, so a best-selling product does not gather its
-    buyers in one task. Products whose exact count is small get the exact
-    figure: a product's sketch estimate at or below the threshold is replaced
-    by an exact distinct count computed only for those products.
+    Each product keeps an HLL sketch (Apache DataSketches, 2^lg_k buckets,
+    about 0.8% standard error at lg_k=14) that is merged map-side, so a
+    best-selling product does not gather its buyers in one task, and a
+    product with few buyers stays in the sketch's compact list form. Counts
+    must be exact for small products, where a hash collision could still
+    cost one buyer: products whose estimate is at most ``exact_below`` get an
+    exact distinct count computed for those products only.
     """
     lines = shop.order_lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
     heads = shop.order_headers.select(F.col("id").alias("order_id"), "user_id")
     pairs = lines.join(heads, "order_id").select("product_id", "user_id")
-    est = pairs.groupBy("product_id").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") <= 200).select("product_id")
+    est = pairs.groupBy("product_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("_est"))
+    est = est.checkpoint(eager=True)
+    small = est.where(F.col("_est") <= exact_below).select("product_id")
     exact = (pairs.join(small, "product_id", "left_semi").groupBy("product_id")
              .agg(F.count_distinct("user_id").alias("_exact")))
     out = est.join(exact, "product_id", "left")
