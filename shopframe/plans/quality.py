@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe import schemas
-from shopframe.sources.tables import Shop, empty_table, table_path
+from shopframe.sources.tables import Shop, empty_table, read_if_present, table_path
 
 NOT_NULL = {
     "accounts": ("gender", "email", "phone"),
@@ -116,8 +116,9 @@ def load_shop_snapshot(spark: SparkSession, source: str, target: str) -> DataFra
     written. Rerunning overwrites the same tables."""
     counts = []
     for name, schema in schemas.SNAPSHOT_TABLES.items():
-        src = table_path(source, name)
-        df = spark.read.schema(schema).parquet(src) if os.path.exists(src) else empty_table(spark, name)
+        df = read_if_present(spark, table_path(source, name), schema)
+        if df is None:
+            df = empty_table(spark, name)
         dst = os.path.join(target, name)
         df.write.mode("overwrite").parquet(dst)
         counts.append(spark.read.schema(schema).parquet(dst)

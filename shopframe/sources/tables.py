@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,15 @@ class Shop:
         return self.table(name)
 
 
+def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """Read Parquet at ``path`` (any file system URI), or None when nothing is there."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a typed table as Parquet."""
     df.write.mode(mode).parquet(path)
@@ -76,7 +86,7 @@ def create_tables(spark: SparkSession, location: str, names=None) -> list[str]:
     created = []
     for name in names or [n for n in schemas.ALL_TABLES if n != "api_requests"]:
         path = table_path(location, name)
-        if os.path.exists(path):
+        if read_if_present(spark, path) is not None:
             continue
         empty_table(spark, name).write.mode("ignore").parquet(path)
         created.append(name)
