@@ -162,7 +162,7 @@ def delete_addresses(shop: Shop) -> ChangeSet:
         "seq", F.lit(True).alias("_won"))
     out = reqs.join(winners, "seq", "left")
     reason = first_reason((F.col("malformed"), "malformed"), (F.col("_won").isNull(), "not_found"))
-    report = out.select("seq", "address_id", reason.isNull().alias("accepted"), reason.alias("reason"))
+    report = settle(out.select("seq", "address_id", reason.isNull().alias("accepted"), reason.alias("reason")))
     removed_ids = report.where(F.col("accepted")).select(F.col("address_id").alias("id")).distinct()
     addrs = shop.addresses
     removed = addrs.join(removed_ids, "id", "left_semi")
