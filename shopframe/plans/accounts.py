@@ -46,6 +46,7 @@ def register_users(shop: Shop) -> ChangeSet:
                 .join(phones, reqs["phone"] == phones["_tp"], "left")
                 .withColumn("taken_before", F.col("_te").isNotNull() | F.col("_tp").isNotNull())
                 .drop("_te", "_tp"))
+    reqs = settle(reqs)
     live = reqs.where(~F.col("malformed") & ~F.col("taken_before"))
     candidates = live.where(~F.col("invalid"))
     won = acceptance.accept_unique(candidates, ["email", "phone"]).withColumn("_won", F.lit(True))
@@ -115,7 +116,7 @@ def create_addresses(shop: Shop) -> ChangeSet:
     key = list(ADDRESS_FIELDS)
     stored = shop.addresses.select(*key).dropna().distinct().withColumn("_stored", F.lit(True))
     users = shop.accounts.select(F.col("id").alias("user_id")).distinct().withColumn("_known", F.lit(True))
-    reqs = reqs.join(stored, key, "left").join(users, "user_id", "left")
+    reqs = settle(reqs.join(stored, key, "left").join(users, "user_id", "left"))
     eligible = reqs.where(~F.col("malformed") & ~F.col("missing") & F.col("_stored").isNull()
                           & F.col("_known").isNotNull())
     winners = acceptance.first_per_key(eligible.select("seq", *key), key).select("seq", F.lit(True).alias("_won"))
