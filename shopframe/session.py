@@ -29,8 +29,6 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
-    # A local run has no cluster-named shared folder; take a fresh one.
-    builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shopframe-ckpt-"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)

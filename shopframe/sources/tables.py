@@ -30,6 +30,10 @@ class Shop:
     """
 
     def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
+        from shopframe.session import ensure_checkpoint_dir
+
+        # Jobs checkpoint intermediate results in the session's shared folder.
+        ensure_checkpoint_dir(spark)
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = dict(overrides or {})
