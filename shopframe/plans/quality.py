@@ -19,7 +19,7 @@ NOT_NULL = {
 }
 
 
-def _checks(table: str) -> list[tuple[str, Column]]:
+def _check_constraints(table: str) -> list[tuple[str, Column]]:
     """CHECK constraints as (columns, condition that must hold)."""
     c = F.col
     return {
@@ -69,7 +69,7 @@ def _row_rules(table: str) -> list[tuple[str, Column]]:
         rules.append((f"not_null:{c}", F.col(c).isNull()))
     for c, n in schemas.LENGTH_LIMITS.get(table, {}).items():
         rules.append((f"length:{c}", F.coalesce(F.length(c) > n, F.lit(False))))
-    for cols, ok in _checks(table):
+    for cols, ok in _check_constraints(table):
         rules.append((f"check:{cols}", F.coalesce(~ok, F.lit(False))))
     return rules
 
