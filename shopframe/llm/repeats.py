@@ -155,7 +155,8 @@ def repeated_windows(docs: DataFrame, key: str, text: str, unit: str, length: in
         "key", "start", "windows", _repeats(place, keep_first).alias("repeats"),
         (F.col("mixed") & (F.col("first") == place)).alias("open")))
 
-    wanted = judged.where("open").groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    wanted = judged.where("open").groupBy("key").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
     schema2, ddl2 = _arrow(texts, "key", start=pa.int32(), rank=pa.int64())
 
     def second_round(batches):
@@ -163,10 +164,10 @@ def repeated_windows(docs: DataFrame, key: str, text: str, unit: str, length: in
             found, size = [], 0
             for i, body in _texts(batch):
                 tokens = tokens_of(body, unit)
-                for run in batch.column(2)[i].as_py():
-                    for low in range(0, run["windows"], BLOCK):
-                        at = np.arange(min(BLOCK, run["windows"] - low))
-                        start = run["start"] + low
+                for begin, many in zip(batch.column(2)[i].as_py(), batch.column(3)[i].as_py()):
+                    for low in range(0, many, BLOCK):
+                        at = np.arange(min(BLOCK, many - low))
+                        start = begin + low
                         marks = Fingerprints(tokens[start : start + len(at) + length - 1])
                         found.append((i, at + start, _paired(marks, at, length)))
                         size += len(at)
@@ -193,29 +194,27 @@ def _repeats(place: Column, keep_first: bool) -> Column:
     return (F.col("copies") > 1) & (F.col("first") != place) if keep_first else F.col("copies") > 1
 
 
-def covered(size: int, found: list[dict] | None, length: int) -> np.ndarray:
+def covered(size: int, starts: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
     """Which of ``size`` tokens lie in a reported window."""
-    edges = np.zeros(size + 1, np.int64)
-    if found:
-        start = np.array([f["start"] for f in found])
-        np.add.at(edges, start, 1)
-        np.add.at(edges, start + [f["windows"] + length - 1 for f in found], -1)
+    edges = np.bincount(starts, minlength=size + 1) - np.bincount(starts + windows + length - 1, minlength=size + 1)
     return np.cumsum(edges[:-1]) > 0
 
 
 def removal(docs: DataFrame, key: str, text: str, unit: str, length: int, keep_first: bool, cut, result: str,
             schema: pa.Schema) -> DataFrame:
-    """Join every text with its repeated windows and let ``cut(text, windows)`` make the result's columns."""
+    """Join every text with its repeated windows and let ``cut(text, starts, windows)`` make the result's
+    columns; without repeats the two arrays are None."""
     spans = settled(repeated_windows(docs, key, text, unit, length, keep_first))
-    per_text = spans.groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("found"))
+    per_text = spans.groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
     kind = docs.schema[key].dataType.simpleString()
 
     def apply(batches):
         for batch in batches:
-            found = batch.column(2)
+            starts, windows = batch.column(2), batch.column(3)
             rows, size, low = [], 0, 0
             for i, body in _texts(batch):
-                rows.append(cut(body, found[i].as_py()))
+                found = (x[i].values.to_numpy() if x[i].is_valid else None for x in (starts, windows))
+                rows.append(cut(body, *found))
                 size += len(body)
                 if size > 16 * BLOCK or i == batch.num_rows - 1:
                     columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), schema)]

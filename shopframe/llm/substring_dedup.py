@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -19,10 +20,12 @@ def remove_earlier_passages(docs: DataFrame, key: str = "doc_id", text: str = "t
     words keep all of them; other columns are ignored.
     """
 
-    def cut(body: bytes, found: list[dict] | None) -> tuple:
+    def cut(body: bytes, starts: np.ndarray | None, windows: np.ndarray | None) -> tuple:
         words = body.split()
-        gone = covered(len(words), found, length)
-        kept = itertools.compress(words, (~gone).tolist()) if found else words
+        if starts is None:
+            return b" ".join(words).decode("utf-8", "replace"), len(words), 0
+        gone = covered(len(words), starts, windows, length)
+        kept = itertools.compress(words, (~gone).tolist())
         return b" ".join(kept).decode("utf-8", "replace"), len(words), int(gone.sum())
 
     return removal(docs, key, text, "words", length, True, cut, "kept string, n_words bigint, n_removed bigint",

@@ -19,10 +19,10 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     columns are ignored.
     """
 
-    def cut(body: bytes, found: list[dict] | None) -> tuple:
-        if not found:
+    def cut(body: bytes, starts: np.ndarray | None, windows: np.ndarray | None) -> tuple:
+        if starts is None:
             return body, len(body), []
-        gone = covered(len(body), found, length)
+        gone = covered(len(body), starts, windows, length)
         edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
         spans = [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
         return np.frombuffer(body, np.uint8)[~gone].tobytes(), len(body), spans
