@@ -18,7 +18,7 @@ from shopframe.llm.workers import once_per_worker
 #: Pre-tokens are encoded apart from each other: contractions, words, numbers, other signs and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens whose ids a worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 #: Each byte is written as one character of a range without spaces or combining marks.
 _CHARACTERS = {b: chr(0x4E00 + b) for b in range(256)}
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+#: Bytes of a batch that are converted at once, about.
+PIECE = 4 << 20
+
 
 def add_columns(df: DataFrame, source: str, kind: str, added: str, convert: Callable[[list], Iterable[tuple]]) -> DataFrame:
     """Add the columns of the DDL string ``added``. ``convert`` gets a list of values of ``source``, cast to
@@ -20,10 +23,13 @@ def add_columns(df: DataFrame, source: str, kind: str, added: str, convert: Call
     names = [f"c{i}" for i in range(len(kept))]
 
     def apply(batches):
-        for batch in batches:
-            columns = list(zip(*convert(batch.column(0).to_pylist()))) or [()] * len(types)
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *(pa.array(c, t) for c, t in zip(columns, types))],
-                                             [*names, *new.names])
+        for whole in batches:
+            step = max(1, whole.num_rows * PIECE // max(1, whole.nbytes))
+            for low in range(0, max(1, whole.num_rows), step):
+                batch = whole.slice(low, step)
+                columns = list(zip(*convert(batch.column(0).to_pylist()))) or [()] * len(types)
+                yield pa.RecordBatch.from_arrays([*batch.columns[1:], *(pa.array(c, t) for c, t in zip(columns, types))],
+                                                 [*names, *new.names])
 
     ddl = StructType()
     for name, column in zip(names, kept):

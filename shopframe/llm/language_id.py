@@ -15,7 +15,7 @@ from shopframe.llm.sampling import labelled_sample
 ORDER = 4
 DISCOUNT = 0.75
 #: Characters scored at once.
-PIECE = 1 << 20
+PIECE = 1 << 17
 _LETTER = np.zeros(0x110000, bool)
 _SPACE = 32
 

@@ -15,7 +15,7 @@ from shopframe.llm.sampling import labelled_sample
 
 _WORD = re.compile(r"\w+")
 #: Tokens that are tagged at once.
-PIECE = 1 << 18
+PIECE = 1 << 17
 #: Letters of a word's stem; a stem counts like a word, so that unseen endings are recognised.
 STEM = 4
 #: Tokens kept on either side of a labelled one in a training chain.
