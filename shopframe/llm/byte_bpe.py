@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import struct
+from collections.abc import Callable
 
 import numpy as np
 import regex
@@ -92,24 +93,32 @@ class Coder:
         return b"".join(map(self.vocabulary.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def _coded(df: DataFrame, source: str, kind: str, target: str, method: str, vocabulary: list[bytes]) -> DataFrame:
+def _coded(df: DataFrame, source: str, kind: str, targets: list[str], convert: Callable[[Coder, object], tuple],
+           vocabulary: list[bytes]) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
     name = f"bpe {xxhash.xxh128_hexdigest(b' '.join(map(base64.b64encode, vocabulary)))}"
 
-    def convert(values: list) -> list[tuple]:
-        apply = getattr(once_per_worker(name, lambda: Coder(shared.value)), method)
-        return [(apply(v) if v else b"",) for v in values]
+    def apply(values: list) -> list[tuple]:
+        coder = once_per_worker(name, lambda: Coder(shared.value))
+        return [convert(coder, v) for v in values]
 
-    return add_columns(df, source, kind, f"`{target}` binary", convert)
+    return add_columns(df, source, kind, ", ".join(f"`{t}` binary" for t in targets), apply)
 
 
 def encode(docs: DataFrame, vocabulary: list[bytes], text: str = "text", target: str = "token_ids") -> DataFrame:
     """Add ``target``: the token ids of ``text`` without special tokens, packed as little-endian unsigned 32-bit
     numbers. A null text counts as empty and gives no ids. An existing column ``target`` is replaced."""
-    return _coded(docs, text, "string", target, "encode", vocabulary)
+    return _coded(docs, text, "string", [target], lambda coder, v: (coder.encode(v or ""),), vocabulary)
 
 
 def decode(tokens: DataFrame, vocabulary: list[bytes], ids: str = "token_ids", target: str = "decoded") -> DataFrame:
     """Add ``target``: the bytes that the packed ids stand for; null ids give no bytes. An existing column
     ``target`` is replaced."""
-    return _coded(tokens, ids, "binary", target, "decode", vocabulary)
+    return _coded(tokens, ids, "binary", [target], lambda coder, v: (coder.decode(v or b""),), vocabulary)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: list[bytes], text: str = "text", target: str = "token_ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """``encode`` and ``decode`` in one pass, to check that the ids give the text back."""
+    return _coded(docs, text, "string", [target, decoded],
+                  lambda coder, v: (ids := coder.encode(v or ""), coder.decode(ids)), vocabulary)

@@ -71,7 +71,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs, ranks = _table(spark, folder, "documents").select("doc_id", "text"), vocabulary(spark)
-    coded = byte_bpe.decode(byte_bpe.encode(docs, ranks).drop("text"), ranks)
+    coded = byte_bpe.encode_and_decode(docs, ranks)
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
