@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
@@ -87,11 +88,13 @@ class ToxicTagger:
     def fit(self, chains: list[list[str]], toxic: set[str], rounds: int = 40) -> None:
         """Maximise the likelihood of the labelled tokens by gradient steps with momentum and per-weight scale.
 
-        ``toxic`` holds the words and stems that label a token toxic.
+        ``toxic`` holds the words and stems that label a token toxic. Words of a labelled stem are learned by the
+        stem alone, so that it carries the whole weight and unseen endings count as much.
         """
-        names = sorted({f for words in chains for w in words for f in _features(w)})
+        features = {w: ("" if (f := _features(w))[1] in toxic else f[0], f[1]) for words in chains for w in words}
+        names = sorted({"", *itertools.chain(*features.values())})  # the empty feature comes first and keeps weight 0
         index = {w: i for i, w in enumerate(names)}
-        ids = np.array([[index[f] for f in _features(w)] for words in chains for w in words]).T
+        ids = np.array([[index[f] for f in features[w]] for words in chains for w in words]).T
         first = np.zeros(ids.shape[1], bool)
         first[np.cumsum([0, *map(len, chains)])[:-1]] = True
         labels = np.array([w in toxic for w in names])[ids].any(0).astype(float)
@@ -108,6 +111,7 @@ class ToxicTagger:
             pairs = ahead[:, None, inner - 1] * self.steps[:, :, None] * behind[None, :, inner]
             pairs = (pairs / pairs.sum((0, 1))).sum(2)
             slope = np.concatenate([sum(np.bincount(i, labels - p, len(names)) for i in ids), [(labels - p).sum()], (counts - pairs).ravel()])
+            slope[0] = 0
             slope -= 0.01 * np.append(values[:-5], np.zeros(5))
             momentum = 0.9 * momentum + 0.1 * slope
             scale = 0.99 * scale + 0.01 * slope ** 2
