@@ -69,17 +69,21 @@ def falsy(v: Column, name: str) -> Column:
     )
 
 
-def body_is_object(body: Column | str) -> Column:
-    """True when the text is exactly one JSON object.
+def whole_document(text: Column | str) -> Column:
+    """The text's JSON value as a VARIANT; NULL unless the text is exactly one document.
 
-    The parser accepts trailing text after a complete document, so the
-    trimmed text must also end with the object's closing brace.
+    The parser stops after the first complete value. So the text is parsed as the first item of an array
+    whose second item is a digest of the text: anything left over or missing moves or loses the digest.
     """
-    b = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(
-        is_object(F.try_parse_json(b)) & F.rtrim(b).endswith("}"),
-        F.lit(False),
-    )
+    t = F.col(text) if isinstance(text, str) else text
+    seal = F.sha2(t, 256)
+    both = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), seal, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == seal, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def body_is_object(body: Column | str) -> Column:
+    """True when the text is exactly one JSON object; white space around it is ignored."""
+    return is_object(whole_document(body))
 
 
 def body_ok(body: Column | str) -> Column:
@@ -88,22 +92,10 @@ def body_ok(body: Column | str) -> Column:
     return b.isNull() | body_is_object(b)
 
 
-# A complete JSON scalar: number, string, true, false or null.
-_SCALAR = r'^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null|"([^"\\]|\\.)*")$'
-
-
 def document_kind(text: Column | str) -> Column:
     """Classify JSON text: object, array, scalar (JSON null included),
-    missing (SQL NULL) or invalid. White space around the document is ignored.
-
-    The parser stops after the first complete value, so a document counts
-    only when its trimmed text also ends where that value must end: a closing
-    brace or bracket, or the whole text is a scalar literal.
-    """
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
-    k = kind(F.try_parse_json(t))
-    return (F.when(t.isNull(), "missing")
-            .when(k.startswith("OBJECT") & t.endswith("}"), "object")
-            .when(k.startswith("ARRAY") & t.endswith("]"), "array")
-            .when(k.isNotNull() & ~k.startswith("OBJECT") & ~k.startswith("ARRAY") & t.rlike(_SCALAR), "scalar")
-            .otherwise("invalid"))
+    missing (SQL NULL) or invalid. White space around the document is ignored."""
+    t = F.col(text) if isinstance(text, str) else text
+    k = kind(whole_document(t))
+    return (F.when(t.isNull(), "missing").when(k.isNull(), "invalid").when(k.startswith("OBJECT"), "object")
+            .when(k.startswith("ARRAY"), "array").otherwise("scalar"))

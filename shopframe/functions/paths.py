@@ -28,4 +28,4 @@ def segment_after(path: Column | str, prefix: str) -> Column:
     """The path text after ``prefix`` up to any query string (NULL if absent)."""
     p = F.col(path) if isinstance(path, str) else path
     bare = F.regexp_replace(p, r"\?.*$", "")
-    return F.when(bare.startswith(prefix), F.substring(bare, len(prefix) + 1, 1 << 20))
+    return F.when(bare.startswith(prefix), F.substr(bare, F.lit(len(prefix) + 1)))

@@ -36,7 +36,7 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     # One row per partition: a broadcast bounded by the partition count.
     numbered = ranged.join(F.broadcast(offsets), _PID, "left")
     pos = (F.coalesce(F.col(_OFF), F.lit(0)) + F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33) + 1)
-    return numbered.withColumn(name, pos.cast("int")).drop(_PID, _MID, _OFF)
+    return numbered.withColumn(name, pos).drop(_PID, _MID, _OFF)
 
 
 def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

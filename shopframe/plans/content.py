@@ -282,11 +282,13 @@ def blog_media_upload(shop: Shop) -> ChangeSet:
     f = F.try_variant_get(F.col("v"), "$.files[0]", "variant")
     reqs = reqs.select("seq", "ts", "malformed", F.col("path_id").alias("blog_id"),
                        F.try_variant_get(f, "$.originalname", "string").alias("originalname"),
-                       F.try_variant_get(f, "$.mimetype", "string").alias("mimetype"))
+                       F.try_variant_get(f, "$.mimetype", "string").alias("mimetype"),
+                       F.try_variant_get(F.col("v"), "$.files[1]", "variant").isNotNull().alias("_more"))
     blogs = shop.blogs.select(F.col("id").alias("blog_id"), F.col("category").alias("_cat"),
                               F.col("image_url").alias("_old")).dropDuplicates(["blog_id"]).withColumn("_found", F.lit(True))
     out = reqs.join(blogs, "blog_id", "left")
-    reason = first_reason((F.col("malformed"), "malformed"), (F.col("originalname").isNull(), "no_file"),
+    reason = first_reason((F.col("malformed"), "malformed"), (F.col("_more"), "too_many_files"),
+                          (F.col("originalname").isNull(), "no_file"),
                           (~media.is_image("originalname", "mimetype"), "not_image"),
                           (F.col("_found").isNull(), "not_found"), (F.col("_cat").isNull(), "no_category"))
     url = F.concat(F.lit("/uploads/"), media.folder_name("_cat"), F.lit("/"), F.col("blog_id").cast("string"),

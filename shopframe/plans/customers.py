@@ -72,7 +72,7 @@ def user_search(shop: Shop, term: str | None = "an", role: str | None = None) ->
         users = users.where(F.lower("role").like(like_pattern(role)))
     total = users.select(F.count(F.lit(1))).scalar()
     ranked = ordering.global_position(users, [F.col("created_at").desc_nulls_first(), F.col("id").desc()])
-    return ranked.select("position", "id", "name", "gender", "email", "phone", "role", "created_at",
+    return ranked.select(F.col("position").cast("int").alias("position"), "id", "name", "gender", "email", "phone", "role", "created_at",
                          total.cast("bigint").alias("total"))
 
 

@@ -283,7 +283,7 @@ def submit_reviews(shop: Shop) -> ChangeSet:
         "seq", "ts", "malformed",
         jb.get(v, "user_id", "bigint").alias("user_id"), jb.get(v, "order_id", "bigint").alias("order_id"),
         jb.get(v, "product_id", "bigint").alias("product_id"),
-        jb.get(v, "rating", "decimal(12,4)").alias("_rating"), jb.has(v, "rating").alias("_has_rating"),
+        jb.get(v, "rating", "decimal(38,20)").alias("_rating"), jb.has(v, "rating").alias("_has_rating"),
         jb.is_null(v, "rating").alias("_null_rating"),
         jb.get(v, "comment", "string").alias("comment"),
         (jb.falsy(v, "user_id") | jb.falsy(v, "order_id") | jb.falsy(v, "product_id")).alias("_missing_id"))

@@ -96,7 +96,7 @@ def order_search(shop: Shop, status: str | None = "delivered") -> DataFrame:
     items = _nest_items(enriched_lines(shop, headers, False), "image", False)
     listed = headers.join(items, "order_id")
     ranked = ordering.global_position(listed, [F.col("created_at").desc_nulls_first(), F.col("order_id").desc()])
-    return ranked.select("position", "order_id", "user_name", "status", "total", "payment_method",
+    return ranked.select(F.col("position").cast("int").alias("position"), "order_id", "user_name", "status", "total", "payment_method",
                          "created_at", "items")
 
 
@@ -151,27 +151,18 @@ def top_products_by_units(shop: Shop, k: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "product_id", "name", "units", "lines")
 
 
-def approx_buyers_per_product(shop: Shop, lg_k: int = 14, exact_below: int = 200) -> DataFrame:
+def approx_buyers_per_product(shop: Shop, lg_k: int = 15) -> DataFrame:
     """Estimated distinct buyers per product.
 
-    Each product keeps an HLL sketch (Apache DataSketches, 2^lg_k buckets,
-    about 0.8% standard error at lg_k=14) that is merged map-side, so a
-    best-selling product does not gather its buyers in one task, and a
-    product with few buyers stays in the sketch's compact list form. Counts
-    must be exact for small products, where a hash collision could still
-    cost one buyer: products whose estimate is at most ``exact_below`` get an
-    exact distinct count computed for those products only.
+    Each product keeps a theta sketch of at most 2^lg_k buyers, merged before
+    the shuffle, so a best seller doesn't gather its buyers in one task. The
+    sketch counts exactly until it is full.
     """
     lines = shop.order_lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
-    heads = shop.order_headers.select(F.col("id").alias("order_id"), "user_id")
-    pairs = lines.join(heads, "order_id").select("product_id", "user_id")
-    est = pairs.groupBy("product_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("_est"))
-    est = est.checkpoint(eager=True)
-    small = est.where(F.col("_est") <= exact_below).select("product_id")
-    exact = (pairs.join(small, "product_id", "left_semi").groupBy("product_id")
-             .agg(F.count_distinct("user_id").alias("_exact")))
-    out = est.join(exact, "product_id", "left")
-    return out.select("product_id", F.coalesce("_exact", "_est").cast("bigint").alias("buyers"))
+    heads = shop.order_headers.where(F.col("user_id").isNotNull()).select(F.col("id").alias("order_id"), "user_id")
+    return (lines.join(heads, "order_id").groupBy("product_id")
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_k)).cast("bigint").alias("buyers")))
+
 
 
 def approx_order_total_quantiles(shop: Shop, levels=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:

@@ -119,7 +119,7 @@ def load_shop_snapshot(spark: SparkSession, source: str, target: str) -> DataFra
         df = read_if_present(spark, table_path(source, name), schema)
         if df is None:
             df = empty_table(spark, name)
-        dst = os.path.join(target, name)
+        dst = table_path(target, name)
         df.write.mode("overwrite").parquet(dst)
         counts.append(spark.read.schema(schema).parquet(dst)
                       .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopframe import schemas
 from shopframe.operators.changes import ChangeSet
 from shopframe.plans import accounts, engagement, merchandising, ordering
-from shopframe.sources.tables import Shop
+from shopframe.sources.tables import Shop, table_path
 
 # The order in which the change jobs are applied: accounts and their carts and
 # addresses first, then the catalog, then orders and what hangs off them, and
@@ -21,16 +21,24 @@ STEPS: list[tuple[str, Callable[[Shop], ChangeSet]]] = [
     ("register_users", accounts.register_users),
     ("create_carts", accounts.create_carts),
     ("create_addresses", accounts.create_addresses),
+    ("update_users", accounts.update_users),
+    ("update_addresses", accounts.update_addresses),
     ("set_default_address", accounts.set_default_address),
     ("create_categories", merchandising.create_categories),
+    ("rename_categories", merchandising.rename_categories),
+    ("category_media_upload", merchandising.category_media_upload),
+    ("create_products", merchandising.create_products),
     ("update_products", merchandising.update_products),
     ("register_media", merchandising.register_media),
+    ("delete_product_images", merchandising.delete_product_images),
     ("checkout_orders", ordering.checkout_orders),
     ("replay_order_status", ordering.replay_order_status),
     ("apply_gateway_status", ordering.apply_gateway_status),
     ("verify_payments", ordering.verify_payments),
     ("submit_reviews", ordering.submit_reviews),
     ("replay_cart", engagement.replay_cart),
+    ("replay_likes", engagement.replay_likes),
+    ("like_counters", engagement.like_counters),
     ("delete_orders_cascade", ordering.delete_orders_cascade),
     ("delete_products_cascade", merchandising.delete_products_cascade),
     ("delete_category_tree", merchandising.delete_category_tree),
@@ -44,7 +52,7 @@ def refresh_snapshot_from_log(shop: Shop, target: str) -> DataFrame:
     """Apply each change job of :data:`STEPS` to the snapshot left by the
     previous one. Every step's changed tables are written under
     ``target/steps/<job>/`` and read back, so the next step starts from a
-    short lineage; the next snapshot goes to ``target/snapshot/<table>``.
+    short lineage; the next snapshot goes to ``target/snapshot``, where ``Shop`` can open it.
 
     Returns all rejections: job, seq and reason (for the one-time-code audit,
     every result other than issued or success; gateway updates have none).
@@ -58,8 +66,9 @@ def refresh_snapshot_from_log(shop: Shop, target: str) -> DataFrame:
         replaced = {}
         for table, df in changes.tables.items():
             path = os.path.join(step_dir, table)
-            df.select(*schemas.SNAPSHOT_TABLES[table].fieldNames()).write.mode("overwrite").parquet(path)
-            replaced[table] = spark.read.schema(schemas.SNAPSHOT_TABLES[table]).parquet(path)
+            schema = schemas.SNAPSHOT_TABLES.get(table, df.schema)
+            df.select(*schema.fieldNames()).write.mode("overwrite").parquet(path)
+            replaced[table] = spark.read.schema(schema).parquet(path)
         report = changes.report
         if "accepted" in report.columns:
             rejected = report.where(~F.col("accepted")).select("seq", "reason")
@@ -67,12 +76,12 @@ def refresh_snapshot_from_log(shop: Shop, target: str) -> DataFrame:
             rejected = report.where(~F.col("result").isin("issued", "success")).select(
                 "seq", F.col("result").alias("reason"))
         else:
-            # Gateway updates report the rows they changed, not each request.
+            # Gateway updates and likes report the rows they changed, not each request.
             rejected = spark.createDataFrame([], "seq bigint, reason string")
         path = os.path.join(step_dir, "rejected")
         rejected.write.mode("overwrite").parquet(path)
         rejections.append(spark.read.parquet(path).select(F.lit(name).alias("job"), "seq", "reason"))
         current = current.with_tables(**replaced)
     for table in schemas.SNAPSHOT_TABLES:
-        current.table(table).write.mode("overwrite").parquet(os.path.join(target, "snapshot", table))
+        current.table(table).write.mode("overwrite").parquet(table_path(os.path.join(target, "snapshot"), table))
     return reduce(DataFrame.unionByName, rejections)

@@ -39,14 +39,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     A cluster names a shared folder in that setting and it is used as given.
-    Only when it is unset, as in local tests, a fresh folder is made under the
-    system temporary directory and recorded in the session.
+    Where it is unset, a local session gets a fresh folder under the system
+    temporary directory; any other session is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     named = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not named:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         named = tempfile.mkdtemp(prefix="shopframe-ckpt-")
     spark.sparkContext.setCheckpointDir(named)
     return spark.sparkContext.getCheckpointDir() or named

@@ -60,7 +60,9 @@ def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame |
     reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

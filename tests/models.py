@@ -343,7 +343,7 @@ def submit_reviews(root):
         raw = o["rating"]
         rating = None
         if raw is not None:
-            rating = as_dec(raw, 4)
+            rating = as_dec(raw, 20)
             if rating is None or rating < 0 or rating > 5:
                 out.append((r["seq"], uid, pid, False, "invalid_rating", None)); continue
         h = heads.get(oid)

@@ -100,3 +100,14 @@ def test_falsy_follows_javascript(spark):
     row = df.select(*[jb.falsy(F.col("v"), k).alias(k) for k in "abcdefgz"]).first()
     assert row.asDict() == {"a": True, "b": True, "c": True, "d": False, "e": False, "f": True, "g": False,
                             "z": True}
+
+
+def test_exactly_one_document(spark):
+    """White space and long strings are fine, anything after the document isn't. The texts are made up."""
+    from shopframe.functions import body
+
+    texts = {'{"a":1}\n': "object", ' [1] ': "array", '{"a":1}{"b":2}': "invalid", '{"a":1} x}': "invalid", "1,2": "invalid",
+             '"' + "x" * 20000 + '"': "scalar", "null": "scalar", "": "invalid", "1],[2": "invalid", '{"a":{"b":[1,{}]}}': "object"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", body.document_kind("t"), body.body_ok("t")).collect()
+    assert {r[0]: r[1] for r in rows} == texts
+    assert {r[0] for r in rows if r[2]} == {t for t, k in texts.items() if k == "object"}
