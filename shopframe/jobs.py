@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.operators.changes import ChangeSet
-from shopframe.plans import (accounts, catalog, customers, engagement, merchandising, ordering, orders,
+from shopframe.plans import (accounts, catalog, content, customers, engagement, merchandising, ordering, orders,
                              quality, snapshot)
 from shopframe.session import scratch_path
 from shopframe.sources import requests
@@ -316,3 +316,12 @@ def delete_product_images(spark: SparkSession, root: str) -> DataFrame:
 
 def category_media_upload(spark: SparkSession, root: str) -> DataFrame:
     return _apply(spark, "category_media_upload", merchandising.category_media_upload(_shop(spark, root)))
+
+
+# Blog and wishlist reads
+def blog_categories(spark: SparkSession, root: str) -> DataFrame:
+    return content.blog_categories(_shop(spark, root))
+
+
+def wishlist_view(spark: SparkSession, root: str) -> DataFrame:
+    return content.wishlist_view(_shop(spark, root))
