@@ -14,13 +14,28 @@ from shopframe.plans import (accounts, catalog, content, customers, engagement,
                              quality, snapshot)
 from shopframe.session import scratch_path
 from shopframe.sources import requests
-from shopframe.sources.tables import Shop
+from shopframe.sources.tables import Shop, empty_table
+
+#: The account whose likes the blog pages show.
+VIEWER = 1
 
 
 def _shop(spark: SparkSession, root: str) -> Shop:
     return Shop(spark, root)
 
 
+def _site(spark: SparkSession, root: str) -> Shop:
+    """The same tables with the log of the blog, wishlist, job and back-office routes. Likes and job listings have
+    no stored tables: likes are replayed from the shop's log, listings start from none."""
+    shop = _shop(spark, root)
+    return shop.with_tables(api_requests=shop.site_requests, job_listings=empty_table(spark, "job_listings"))
+
+
+def _with_likes(spark: SparkSession, root: str) -> Shop:
+    shop = _shop(spark, root)
+    return shop.with_tables(likes=engagement.replay_likes(shop).tables["likes"])
+
+
 def output_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared checkpoint folder."""
     return scratch_path(spark, "outputs", name, uuid.uuid4().hex)
@@ -293,29 +308,29 @@ def refresh_snapshot_from_log(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.refresh_snapshot_from_log(_shop(spark, root), target)
 
 
-# Edits whose routes may be absent from a log (the reports are then empty)
+# Back-office edits
 def update_users(spark: SparkSession, root: str) -> DataFrame:
-    return _apply(spark, "update_users", accounts.update_users(_shop(spark, root)))
+    return _apply(spark, "update_users", accounts.update_users(_site(spark, root)))
 
 
 def update_addresses(spark: SparkSession, root: str) -> DataFrame:
-    return _apply(spark, "update_addresses", accounts.update_addresses(_shop(spark, root)))
+    return _apply(spark, "update_addresses", accounts.update_addresses(_site(spark, root)))
 
 
 def rename_categories(spark: SparkSession, root: str) -> DataFrame:
-    return _apply(spark, "rename_categories", merchandising.rename_categories(_shop(spark, root)))
+    return _apply(spark, "rename_categories", merchandising.rename_categories(_site(spark, root)))
 
 
 def create_products(spark: SparkSession, root: str) -> DataFrame:
-    return _apply(spark, "create_products", merchandising.create_products(_shop(spark, root)))
+    return _apply(spark, "create_products", merchandising.create_products(_site(spark, root)))
 
 
 def delete_product_images(spark: SparkSession, root: str) -> DataFrame:
-    return _apply(spark, "delete_product_images", merchandising.delete_product_images(_shop(spark, root)))
+    return _apply(spark, "delete_product_images", merchandising.delete_product_images(_site(spark, root)))
 
 
 def category_media_upload(spark: SparkSession, root: str) -> DataFrame:
-    return _apply(spark, "category_media_upload", merchandising.category_media_upload(_shop(spark, root)))
+    return _apply(spark, "category_media_upload", merchandising.category_media_upload(_site(spark, root)))
 
 
 # Blog and wishlist reads
@@ -325,3 +340,89 @@ def blog_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def wishlist_view(spark: SparkSession, root: str) -> DataFrame:
     return content.wishlist_view(_shop(spark, root))
+
+
+def blog_feed(spark: SparkSession, root: str) -> DataFrame:
+    return content.blog_feed(_shop(spark, root))
+
+
+def blog_detail(spark: SparkSession, root: str) -> DataFrame:
+    return content.blog_detail(_with_likes(spark, root), viewer=VIEWER)
+
+
+def comment_thread(spark: SparkSession, root: str) -> DataFrame:
+    return content.comment_thread(_with_likes(spark, root), viewer=VIEWER)
+
+
+def job_board(spark: SparkSession, root: str) -> DataFrame:
+    site = _site(spark, root)
+    return content.job_board(site.with_tables(**content.create_job_listings(site).tables))
+
+
+# Blog, comment, wishlist and job-listing changes
+def create_blog_posts(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "create_blog_posts", content.create_blog_posts(_site(spark, root)))
+
+
+def patch_blogs(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "patch_blogs", content.patch_blogs(_site(spark, root)))
+
+
+def blog_media_upload(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "blog_media_upload", content.blog_media_upload(_site(spark, root)))
+
+
+def delete_blogs_cascade(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "delete_blogs_cascade", content.delete_blogs_cascade(_site(spark, root)))
+
+
+def create_comments(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "create_comments", content.create_comments(_site(spark, root)))
+
+
+def moderate_comments(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "moderate_comments", content.moderate_comments(_site(spark, root)))
+
+
+def create_wishlist_entries(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "create_wishlist_entries", content.create_wishlist_entries(_site(spark, root)))
+
+
+def delete_wishlist_entries(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "delete_wishlist_entries", content.delete_wishlist_entries(_site(spark, root)))
+
+
+def create_job_listings(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "create_job_listings", content.create_job_listings(_site(spark, root)))
+
+
+def refresh_site_from_log(spark: SparkSession, root: str) -> DataFrame:
+    return snapshot.refresh_site_from_log(_site(spark, root), output_folder(spark, "refresh_site_from_log"))
+
+
+def update_product_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    return _apply(spark, "update_product_descriptions", merchandising.update_product_descriptions(_shop(spark, root)))
+
+
+# Lookups and reports
+def category_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.category_lookup(_shop(spark, root))
+
+
+def order_desk_search(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_desk_search(_shop(spark, root))
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The issues; their number per kind is written beside them."""
+    issues = _materialize(spark, "reconcile_payments", orders.reconcile_payments(_shop(spark, root)))
+    issues.groupBy("issue").count().write.parquet(os.path.join(output_folder(spark, "reconcile_payments"), "counts"))
+    return issues
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return orders.bought_together(_shop(spark, root))
+
+
+def client_visits(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.client_visits(_shop(spark, root))

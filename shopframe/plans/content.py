@@ -25,13 +25,16 @@ BLOG_PATCH_FIELDS = {"blogTitle": "title", "url_reference": "url_reference", "bl
 
 # ---------------------------------------------------------------- reads
 
-def blog_feed(shop: Shop, category: str | None = None) -> DataFrame:
-    """Posts newest first (NULL times first, then id descending), optionally
-    of one category, with their position."""
-    blogs = shop.blogs
-    if category not in (None, ""):
-        blogs = blogs.where(F.col("category") == category)
-    return ordering.global_position(blogs, [F.col("created_at").desc_nulls_first(), F.col("id").desc()])
+def blog_feed(shop: Shop) -> DataFrame:
+    """Posts with two positions, newest first (NULL times first, then id descending): ``position`` among all posts
+    and ``category_position`` among those of the same category. Posts without a category form one group."""
+    newest = [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
+    placed = ordering.global_position(shop.blogs.select("id", "created_at", "category"), newest)
+    placed = ordering.global_position(placed, [F.col("category").asc_nulls_first(), *newest], name="_place")
+    first = placed.groupBy(F.col("category").alias("_category")).agg(F.min("_place").alias("_first"))
+    placed = placed.join(first, F.col("category").eqNullSafe(F.col("_category"))).select(
+        "position", (F.col("_place") - F.col("_first") + 1).alias("category_position"), "id")
+    return placed.join(shop.blogs, "id").select("position", "category_position", *shop.blogs.columns)
 
 
 def mark_liked(df: DataFrame, likes: DataFrame, viewer: int | None, target_type: str, id_col: str = "id") -> DataFrame:
@@ -251,27 +254,23 @@ def moderate_comments(shop: Shop, delete_needs_admin_and_owner: bool = True) ->
     return ChangeSet(report, {"blog_comments": comments})
 
 
-def delete_blogs(shop: Shop) -> ChangeSet:
-    """Blog deletions: comments go with the post (likes stay, as they carry
-    no reference); the post's image file is listed for removal."""
-    reqs = distinct_requests(shop.api_requests, ["DELETE /blogs/:id"]).select(
-        "seq", "malformed", F.col("path_id").alias("blog_id"))
-    exists = shop.blogs.select(F.col("id").alias("blog_id"), F.col("image_url").alias("_img")).dropDuplicates(["blog_id"]) \
-        .withColumn("_exists", F.lit(True))
-    reqs = reqs.join(exists, "blog_id", "left")
-    won = acceptance.first_per_key(reqs.where(~F.col("malformed") & F.col("_exists").isNotNull())
-                                   .select("seq", "blog_id"), ["blog_id"]).select("seq", F.lit(True).alias("_won"))
-    out = reqs.join(won, "seq", "left")
-    reason = first_reason((F.col("malformed"), "malformed"), (F.col("_won").isNull(), "not_found"))
-    report = out.select("seq", "blog_id", reason.isNull().alias("accepted"), reason.alias("reason"), "_img")
+def delete_blogs_cascade(shop: Shop) -> ChangeSet:
+    """Blog deletions: comments go with the post (likes stay, as they carry no reference). Each accepted one lists
+    the folder of the post's image, which goes with all its files."""
+    reqs = distinct_requests(shop.api_requests, ["DELETE /blogs/:id"]).select("seq", F.col("path_id").alias("blog_id"))
+    folder = F.nullif(F.regexp_extract("image_url", r"(?s)^(.*)/", 1), F.lit(""))
+    posts = shop.blogs.select(F.col("id").alias("blog_id"), folder.alias("_folder"))
+    won = acceptance.first_per_key(reqs.join(posts, "blog_id", "left_semi"), ["blog_id"]).select("seq", "blog_id")
+    comments = shop.blog_comments.join(won, "blog_id", "left_semi").groupBy("blog_id").agg(F.count("*").alias("_comments"))
+    won = won.join(posts, "blog_id").join(comments, "blog_id", "left").drop("blog_id")
+    report = settle(reqs.join(won.withColumn("_won", F.lit(True)), "seq", "left").select(
+        "seq", "blog_id", F.col("_won").isNotNull().alias("accepted"),
+        F.when(F.col("_won").isNull(), "not_found").alias("reason"),
+        F.coalesce("_comments", F.lit(0)).cast("bigint").alias("comments_removed"), F.col("_folder").alias("folder")))
     gone = report.where("accepted")
-    files = gone.where(F.col("_img").isNotNull()).select("blog_id", F.col("_img").alias("image_url"),
-                                                         media.file_path("_img").alias("file_path"))
-    ids = gone.select("blog_id").distinct()
-    return ChangeSet(report.drop("_img"),
-                     {"blogs": shop.blogs.join(ids.select(F.col("blog_id").alias("id")), "id", "left_anti"),
-                      "blog_comments": shop.blog_comments.join(ids, "blog_id", "left_anti")},
-                     {"stale_files": files})
+    return ChangeSet(report, {"blogs": shop.blogs.join(gone.select(F.col("blog_id").alias("id")), "id", "left_anti"),
+                              "blog_comments": shop.blog_comments.join(gone, "blog_id", "left_anti")},
+                     {"stale_folders": gone.where("folder is not null").select("blog_id", "folder")})
 
 
 def blog_media_upload(shop: Shop) -> ChangeSet:
@@ -387,3 +386,10 @@ def delete_job_listings(shop: Shop) -> ChangeSet:
     report = out.select("seq", "listing_id", reason.isNull().alias("accepted"), reason.alias("reason"))
     gone = report.where("accepted").select(F.col("listing_id").alias("id"))
     return ChangeSet(report, {"job_listings": shop.job_listings.join(gone, "id", "left_anti")})
+
+
+BLOG_FEED_SQL = """
+SELECT row_number() OVER (ORDER BY created_at DESC NULLS FIRST, id DESC) AS position,
+       row_number() OVER (PARTITION BY category ORDER BY created_at DESC NULLS FIRST, id DESC) AS category_position, *
+FROM blogs
+"""

@@ -273,3 +273,31 @@ def flag_bursts(shop: Shop, limit: int = 10, window_seconds: int = 60, keyed: Da
         })
 
     return seg.groupBy("key", "segment").applyInPandas(windows_in_segment, _BURST_SCHEMA)
+
+
+def client_visits(shop: Shop, pause_minutes: int = 30) -> DataFrame:
+    """Visits per client (ip) and how far each got. A visit goes on while each request comes at most
+    ``pause_minutes`` after the one before. A busy client's log is spread over many tasks, by the hour."""
+    log = shop.api_requests.select("seq", "ts", "ip", "route").distinct()
+    log = scan.running(log, ["ip"], ["ts", "seq"], scan.hour_chunk("ts"),
+                       [scan.Running("_before", "max", F.col("ts"), inclusive=False)])
+    goes_on = F.col("ts") <= F.col("_before") + F.make_dt_interval(mins=F.lit(pause_minutes))
+    log = log.withColumn("_start", F.when(~F.coalesce(goes_on, F.lit(False)), F.col("ts")))
+    log = scan.running(log, ["ip"], ["ts", "seq"], scan.hour_chunk("ts"), [scan.Running("visit_start", "max", F.col("_start"))])
+    return log.groupBy("ip", "visit_start").agg(
+        F.max("ts").alias("visit_end"), F.count("*").alias("requests"),
+        *(F.count_if(F.col("route") == route).alias(name) for name, route in VISIT_STEPS.items()))
+
+
+VISIT_STEPS = {"searches": "GET /product/products", "product_views": "GET /product/products/:id",
+               "cart_adds": "POST /cart/items", "checkouts": "POST /orders/checkout"}
+
+CLIENT_VISITS_SQL = """
+WITH log AS (SELECT DISTINCT seq, ts, ip, route FROM api_requests),
+gaps AS (SELECT *, coalesce(ts > lag(ts) OVER w + INTERVAL 30 MINUTE, true) AS starts FROM log WINDOW w AS (PARTITION BY ip ORDER BY ts, seq)),
+visits AS (SELECT *, count_if(starts) OVER (PARTITION BY ip ORDER BY ts, seq) AS visit FROM gaps)
+SELECT ip, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS requests,
+       count_if(route = 'GET /product/products') AS searches, count_if(route = 'GET /product/products/:id') AS product_views,
+       count_if(route = 'POST /cart/items') AS cart_adds, count_if(route = 'POST /orders/checkout') AS checkouts
+FROM visits GROUP BY ip, visit
+"""

@@ -185,6 +185,68 @@ def approx_order_total_quantiles(shop: Shop, levels=(0.5, 0.9, 0.99), accuracy:
                            "orders", F.col("total_at_level").cast("decimal(10,2)").alias("total_at_level"))
 
 
+def order_desk_search(shop: Shop, name: str = "an", payment_method: str = "PhonePe", start: str = "2025-01-01 00:00:00",
+                      end: str = "2025-06-30 00:00:00", page_size: int = 10) -> DataFrame:
+    """Orders by part of the customer's name and by payment method (both ignoring case) and by time, newest first.
+
+    Listed are orders with a line whose product exists. ``total_orders`` counts all matching orders with a line, so
+    it may exceed the rows; ``orders_left`` is what remains of it after the row's page.
+    """
+    users = shop.accounts.select(F.col("id").alias("user_id"), F.col("name").alias("user_name")).where(
+        F.contains(F.lower("user_name"), F.lit(name.lower())))
+    headers = shop.order_headers.where(
+        (F.lower("payment_method") == payment_method.lower())
+        & F.col("created_at").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
+    headers = headers.select(F.col("id").alias("order_id"), "user_id", "status", "total", "payment_method", "created_at")
+    found = headers.join(users, "user_id").join(shop.order_lines.select("order_id"), "order_id", "left_semi").checkpoint()
+    place = ordering.global_position(
+        found.select("order_id", "created_at").join(enriched_lines(shop, found, False), "order_id", "left_semi"),
+        [F.col("created_at").desc(), F.col("order_id").desc()]).drop("created_at")
+    total = found.agg(F.count("*").alias("total_orders")).scalar()
+    left = F.col("total_orders") - page_size * F.ceil(F.col("position") / page_size)
+    return (found.join(place, "order_id").join(_nest_items(enriched_lines(shop, found, False), "image", False), "order_id")
+            .withColumn("total_orders", total).select(
+                "position", "order_id", "user_name", "status", "total", "payment_method", "created_at", "total_orders",
+                F.greatest(left, F.lit(0)).cast("bigint").alias("orders_left"), "items"))
+
+
+def reconcile_payments(shop: Shop) -> DataFrame:
+    """Orders whose payments need attention, one row per order and issue: no payment, paid twice, another gateway
+    reference, sent out unpaid, or a refund due. Payments of unknown orders are listed by the order id they name."""
+    paid = F.col("payment_status") == "success"
+    sums = shop.payments.groupBy("order_id").agg(
+        F.count("*").alias("payments"), F.count_if(paid).alias("_paid"),
+        F.count_if(paid & ~F.col("refund_status").eqNullSafe("refunded")).alias("_kept"),
+        F.count("transaction_id").alias("_named"), F.min("transaction_id").alias("_low"), F.max("transaction_id").alias("_high"))
+    heads = shop.order_headers.select("id", "status", "payment_method", "phonepe_order_id")
+    both = heads.join(sums, F.col("id") == F.col("order_id"), "full").withColumns(
+        {c: F.coalesce(c, F.lit(0)) for c in ("payments", "_paid", "_kept")})
+    reference = F.col("phonepe_order_id")
+    same = F.when(reference.isNull(), F.col("_named") == 0).otherwise(
+        (F.col("_named") == F.col("payments")) & (F.col("_low") == reference) & (F.col("_high") == reference))
+    issues = {"no_payment": F.col("payments") == 0, "paid_twice": F.col("_paid") >= 2,
+              "reference_differs": (F.col("payments") > 0) & ~F.coalesce(same, F.lit(False)),
+              "unpaid_delivery": (F.col("payment_method") == "phonepe") & F.col("status").isin("shipped", "delivered") & (F.col("_paid") == 0),
+              "refund_due": F.col("status").isin("canceled", "return") & (F.col("_kept") > 0)}
+    found = F.when(F.col("id").isNull(), F.array(F.lit("unknown_order"))).otherwise(
+        F.array_compact(F.array(*(F.when(holds, issue) for issue, holds in issues.items()))))
+    return both.select(F.coalesce("id", "order_id").alias("order_id"), F.explode(found).alias("issue"), "payments")
+
+
+def bought_together(shop: Shop) -> DataFrame:
+    """Pairs of products that share an order, with ``lift``: how much more often than by chance."""
+    baskets = shop.order_lines.select("order_id", "product_id").dropna().distinct()
+    each = baskets.groupBy("product_id").agg(F.count("*").alias("n"))
+    other = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = (baskets.withColumnRenamed("product_id", "product_a").join(other, "order_id").where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("baskets_together")))
+    for side in "ab":
+        pairs = pairs.join(each.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+    total = baskets.agg(F.count_distinct("order_id")).scalar()
+    lift = F.col("baskets_together").cast("double") * total / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return pairs.select("product_a", "product_b", "baskets_together", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
 # Reference SQL (DuckDB dialect) for the reads above.
 
 _LEAD_IMAGE_SQL = r"""
@@ -255,3 +317,44 @@ FROM (SELECT l.product_id, p.name, CAST(sum(l.quantity) AS BIGINT) AS units, CAS
       GROUP BY l.product_id, p.name)
 ORDER BY units DESC, product_id LIMIT 10
 """
+
+ORDER_DESK_SEARCH_SQL = f"""
+WITH found AS (
+  SELECT o.*, u.name AS user_name FROM order_headers o JOIN accounts u ON u.id = o.user_id
+  WHERE contains(lower(u.name), 'an') AND lower(o.payment_method) = 'phonepe'
+    AND o.created_at BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-06-30' AND o.id IN (SELECT order_id FROM order_lines)),
+items AS (
+  SELECT l.order_id, list(struct_pack(product_id := l.product_id, name := p.name, discount_price := p.discount_price,
+         quantity := l.quantity, price := l.price, stock := p.stock, image := im.image_url) ORDER BY l.id) AS items
+  FROM order_lines l JOIN products p ON p.id = l.product_id LEFT JOIN {_LEAD_IMAGE_SQL} im ON im.product_id = l.product_id
+  GROUP BY l.order_id),
+listed AS (SELECT row_number() OVER (ORDER BY created_at DESC, id DESC) AS position, f.*, items.items
+           FROM found f JOIN items ON items.order_id = f.id)
+SELECT position, id AS order_id, user_name, status, total, payment_method, created_at, n AS total_orders,
+       greatest(n - 10 * CAST(ceil(position / 10) AS BIGINT), 0) AS orders_left, items
+FROM listed, (SELECT count(*) AS n FROM found)
+"""
+
+RECONCILE_PAYMENTS_SQL = """
+WITH n AS (SELECT order_id, count(*) AS payments FROM payments GROUP BY order_id),
+p AS (SELECT p.* EXCLUDE (id), o.id, o.status, o.phonepe_order_id AS ref FROM payments p LEFT JOIN order_headers o ON o.id = p.order_id),
+issues AS (
+  SELECT id AS order_id, 'no_payment' AS issue FROM order_headers WHERE id NOT IN (SELECT order_id FROM payments WHERE order_id IS NOT NULL)
+  UNION SELECT order_id, 'paid_twice' FROM p WHERE id IS NOT NULL AND payment_status = 'success' GROUP BY order_id HAVING count(*) > 1
+  UNION SELECT order_id, 'reference_differs' FROM p WHERE id IS NOT NULL AND transaction_id IS DISTINCT FROM ref
+  UNION SELECT id, 'unpaid_delivery' FROM order_headers WHERE payment_method = 'phonepe' AND status IN ('shipped', 'delivered')
+        AND id NOT IN (SELECT order_id FROM payments WHERE payment_status = 'success' AND order_id IS NOT NULL)
+  UNION SELECT order_id, 'refund_due' FROM p WHERE status IN ('canceled', 'return') AND payment_status = 'success'
+        AND refund_status IS DISTINCT FROM 'refunded'
+  UNION SELECT order_id, 'unknown_order' FROM p WHERE id IS NULL)
+SELECT i.order_id, i.issue, coalesce(n.payments, 0) AS payments FROM issues i LEFT JOIN n ON n.order_id IS NOT DISTINCT FROM i.order_id
+"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id),
+t AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS n FROM b x JOIN b y USING (order_id) WHERE x.product_id < y.product_id GROUP BY ALL)
+SELECT t.a AS product_a, t.b AS product_b, t.n AS baskets_together, na.n AS baskets_a, nb.n AS baskets_b,
+       CAST(t.n AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (CAST(na.n AS DOUBLE) * nb.n) AS lift
+FROM t JOIN n na ON na.product_id = t.a JOIN n nb ON nb.product_id = t.b
+"""

@@ -8,10 +8,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopframe import schemas
 from shopframe.operators.changes import ChangeSet
-from shopframe.plans import accounts, engagement, merchandising, ordering
+from shopframe.plans import accounts, content, engagement, merchandising, ordering
 from shopframe.sources.tables import Shop, table_path
 
 # The order in which the change jobs are applied: accounts and their carts and
@@ -47,9 +48,34 @@ STEPS: list[tuple[str, Callable[[Shop], ChangeSet]]] = [
     ("audit_otp", accounts.audit_otp),
 ]
 
+# The same for the blog, wishlist and job pages: what a request may refer to is created before it is changed or deleted.
+SITE_STEPS: list[tuple[str, Callable[[Shop], ChangeSet]]] = [
+    ("create_blog_posts", content.create_blog_posts),
+    ("patch_blogs", content.patch_blogs),
+    ("blog_media_upload", content.blog_media_upload),
+    ("create_comments", content.create_comments),
+    ("moderate_comments", content.moderate_comments),
+    ("delete_blogs_cascade", content.delete_blogs_cascade),
+    ("create_wishlist_entries", content.create_wishlist_entries),
+    ("delete_wishlist_entries", content.delete_wishlist_entries),
+    ("create_job_listings", content.create_job_listings),
+]
+SITE_TABLES = {name: schemas.ALL_TABLES[name] for name in ("blogs", "blog_comments", "wishlists", "job_listings")}
+
 
 def refresh_snapshot_from_log(shop: Shop, target: str) -> DataFrame:
-    """Apply each change job of :data:`STEPS` to the snapshot left by the
+    """The next snapshot of the shop tables and all rejections, see :func:`apply_steps`."""
+    return apply_steps(shop, target, STEPS, schemas.SNAPSHOT_TABLES)
+
+
+def refresh_site_from_log(shop: Shop, target: str) -> DataFrame:
+    """The next snapshot of the blog, wishlist and job tables and all rejections, see :func:`apply_steps`."""
+    return apply_steps(shop, target, SITE_STEPS, SITE_TABLES)
+
+
+def apply_steps(shop: Shop, target: str, steps: list[tuple[str, Callable[[Shop], ChangeSet]]],
+                tables: dict[str, StructType]) -> DataFrame:
+    """Apply each change job of ``steps`` to the snapshot left by the
     previous one. Every step's changed tables are written under
     ``target/steps/<job>/`` and read back, so the next step starts from a
     short lineage; the next snapshot goes to ``target/snapshot``, where ``Shop`` can open it.
@@ -60,13 +86,13 @@ def refresh_snapshot_from_log(shop: Shop, target: str) -> DataFrame:
     spark = shop.spark
     current = shop
     rejections = []
-    for name, job in STEPS:
+    for name, job in steps:
         changes = job(current)
         step_dir = os.path.join(target, "steps", name)
         replaced = {}
         for table, df in changes.tables.items():
             path = os.path.join(step_dir, table)
-            schema = schemas.SNAPSHOT_TABLES.get(table, df.schema)
+            schema = tables.get(table, df.schema)
             df.select(*schema.fieldNames()).write.mode("overwrite").parquet(path)
             replaced[table] = spark.read.schema(schema).parquet(path)
         report = changes.report
@@ -82,6 +108,6 @@ def refresh_snapshot_from_log(shop: Shop, target: str) -> DataFrame:
         rejected.write.mode("overwrite").parquet(path)
         rejections.append(spark.read.parquet(path).select(F.lit(name).alias("job"), "seq", "reason"))
         current = current.with_tables(**replaced)
-    for table in schemas.SNAPSHOT_TABLES:
+    for table in tables:
         current.table(table).write.mode("overwrite").parquet(table_path(os.path.join(target, "snapshot"), table))
     return reduce(DataFrame.unionByName, rejections)

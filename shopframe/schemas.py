@@ -83,7 +83,8 @@ SNAPSHOT_TABLES: dict[str, T.StructType] = {
     "cart_items": CART_ITEMS,
 }
 
-ALL_TABLES: dict[str, T.StructType] = {**SNAPSHOT_TABLES, "api_requests": API_REQUESTS, **CONTENT_TABLES}
+ALL_TABLES: dict[str, T.StructType] = {**SNAPSHOT_TABLES, "api_requests": API_REQUESTS,
+                                      "site_requests": API_REQUESTS, **CONTENT_TABLES}
 
 # Allowed values of the CHECK-constrained text columns (case-sensitive).
 GENDERS = ("Male", "Female", "Others")

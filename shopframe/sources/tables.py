@@ -90,7 +90,7 @@ def create_tables(spark: SparkSession, location: str, names=None) -> list[str]:
     (all shop tables by default) do not exist under ``location``; existing
     tables are left alone. Returns the names created."""
     created = []
-    for name in names or [n for n in schemas.ALL_TABLES if n != "api_requests"]:
+    for name in names or [n for n in schemas.ALL_TABLES if not n.endswith("_requests")]:
         path = table_path(location, name)
         if read_if_present(spark, path) is not None:
             continue

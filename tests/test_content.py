@@ -36,8 +36,8 @@ def test_blog_reads(spark, folder):
                                     {"id": 12, "blog_id": 1, "user_id": 8, "comment": "yo", "likes": 0,
                                      "posted_at": T0 - dt.timedelta(hours=1)},
                                     {"id": 13, "blog_id": 1, "user_id": 99, "comment": "ghost", "likes": 0, "posted_at": T0}])
-    assert [r["id"] for r in content.blog_feed(shop).orderBy("position").collect()] == [2, 3, 1]
-    assert [r["id"] for r in content.blog_feed(shop, "tech").orderBy("position").collect()] == [3, 1]
+    feed = content.blog_feed(shop).orderBy("position").collect()
+    assert [(r["id"], r["category_position"]) for r in feed] == [(2, 1), (3, 1), (1, 2)]
     assert sorted((r["id"], r["is_liked"]) for r in content.blog_detail(shop, 7).collect()) == [(1, False), (2, False), (3, True)]
     thread = content.comment_thread(shop, 7).orderBy("position").collect()
     assert [(r["id"], r["user_name"], r["is_liked"], r["total_comments"]) for r in thread] == [
@@ -105,10 +105,10 @@ def test_blog_delete_and_image(spark, folder):
     img = content.blog_media_upload(shop)
     got = _report(img, "reason", "image_url")
     assert got[0][1].startswith("/uploads/tech/1/") and got[1] == ("no_category", None)
-    gone = content.delete_blogs(shop)
+    gone = content.delete_blogs_cascade(shop)
     assert _report(gone, "reason") == [(None,), ("not_found",)]
     assert gone.tables["blog_comments"].count() == 0
-    assert [r["file_path"] for r in gone.extra["stale_files"].collect()] == ["uploads/tech/1/old.png"]
+    assert _report(gone, "comments_removed", "folder") == [(1, "/uploads/tech/1"), (0, None)]
 
 
 def test_wishlist_and_listing_changes(spark, folder):

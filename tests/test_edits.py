@@ -129,3 +129,17 @@ def test_category_image_upload(spark, folder):
     assert got[1:] == [("not_image", None), ("not_found", None)]
     assert got[0][1].startswith("/uploads/categories/Home_Decor/4/") and got[0][1].endswith(".png")
     assert [r["file_path"] for r in changes.extra["stale_files"].collect()] == ["uploads/categories/old.png"]
+
+
+def test_description_updates_take_an_object_only(spark, tmp_path):
+    route, path = "PUT /product/products/main/:id", "/product/products/main/"
+    bodies = [{"main_description": {"a": 1}}, {"main_description": {}}, {"main_description": [1]},
+              {"main_description": None}, {}, None]
+    reqs = [request(route, f"{path}1", body) for body in bodies]
+    reqs += [request(route, f"{path}1", raw_body='{"main_desc'), request(route, f"{path}9", {"main_description": {}})]
+    shop = make_shop(spark, str(tmp_path), products=[{"id": 1, "name": "p", "main_description": "old"}, {"id": 2}], site_requests=reqs)
+    changes = merchandising.update_product_descriptions(shop)
+    assert [r["reason"] for r in changes.report.orderBy("seq").collect()] == [
+        None, None, "invalid", "invalid", "invalid", "malformed", "malformed", "not_found"]
+    assert {r["id"]: (r["name"], r["main_description"]) for r in changes.tables["products"].collect()} == {
+        1: ("p", "{}"), 2: (None, None)}
