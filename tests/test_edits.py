@@ -1,5 +1,5 @@
-"""Edit, create and delete jobs whose routes the sample log does not carry,
-on small snapshots built here (made-up names, emails and phones)."""
+"""Back-office edits, creations and deletions on small snapshots built here
+(made-up names, emails and phones)."""
 
 from decimal import Decimal
 
