@@ -52,13 +52,14 @@ def blog_detail(shop: Shop, viewer: int | None) -> DataFrame:
 
 def comment_thread(shop: Shop, viewer: int | None) -> DataFrame:
     """Comments of each blog by authors that exist, oldest first, with the
-    author name, the viewer's like flag and the blog's comment total."""
+    author name, the viewer's like flag and the blog's comment total.
+    Comments without a blog form one thread."""
     c = shop.blog_comments
     users = shop.accounts.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"))
     out = c.join(users, "user_id")
     out = mark_liked(out, shop.likes, viewer, "comment")
-    totals = c.groupBy("blog_id").agg(F.count(F.lit(1)).cast("bigint").alias("total_comments"))
-    out = out.join(totals, "blog_id", "left")
+    totals = c.groupBy(F.col("blog_id").alias("_blog")).agg(F.count(F.lit(1)).cast("bigint").alias("total_comments"))
+    out = out.join(totals, F.col("blog_id").eqNullSafe(F.col("_blog")), "left")
     out = ordering.position_within(out, ["blog_id"], [F.col("posted_at").asc_nulls_last(), F.col("id").asc()])
     return out.select("id", "blog_id", "user_id", "user_name", "comment", "likes", "posted_at", "is_liked",
                       F.col("position").cast("int").alias("position"), "total_comments")

@@ -35,13 +35,14 @@ def test_blog_reads(spark, folder):
                      blog_comments=[{"id": 11, "blog_id": 1, "user_id": 7, "comment": "hi", "likes": 0, "posted_at": T0},
                                     {"id": 12, "blog_id": 1, "user_id": 8, "comment": "yo", "likes": 0,
                                      "posted_at": T0 - dt.timedelta(hours=1)},
-                                    {"id": 13, "blog_id": 1, "user_id": 99, "comment": "ghost", "likes": 0, "posted_at": T0}])
+                                    {"id": 13, "blog_id": 1, "user_id": 99, "comment": "ghost", "likes": 0, "posted_at": T0},
+                                    {"id": 14, "user_id": 8, "comment": "lost", "likes": 0, "posted_at": T0}])
     feed = content.blog_feed(shop).orderBy("position").collect()
     assert [(r["id"], r["category_position"]) for r in feed] == [(2, 1), (3, 1), (1, 2)]
     assert sorted((r["id"], r["is_liked"]) for r in content.blog_detail(shop, 7).collect()) == [(1, False), (2, False), (3, True)]
-    thread = content.comment_thread(shop, 7).orderBy("position").collect()
+    thread = content.comment_thread(shop, 7).orderBy("blog_id", "position").collect()
     assert [(r["id"], r["user_name"], r["is_liked"], r["total_comments"]) for r in thread] == [
-        (12, "Bo", False, 3), (11, "Ann", True, 3)]
+        (14, "Bo", False, 1), (12, "Bo", False, 3), (11, "Ann", True, 3)]
     assert sorted(r["category"] or "" for r in content.blog_categories(shop).collect()) == ["", "tech"]
 
 
