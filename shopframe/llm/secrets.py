@@ -17,7 +17,12 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
+#: Shortest string that is tested for randomness.
+SHORTEST = 16
+#: '=' only counts as padding at the end; elsewhere it stands between a name and its value.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{%d,}+)(?:=++(?![A-Za-z0-9+/_-]))?" % SHORTEST)
+#: Parts of a run that keep to one of the two base64 alphabets.
+_PARTS = [re.compile(f"[{chars}]{{{SHORTEST},}}+") for chars in ("A-Za-z0-9_-", "A-Za-z0-9+/")]
 #: Encodings from the smallest alphabet up; a string is taken to use the first that has all its characters.
 ENCODINGS = {"decimal": "0-9", "hex": "0-9a-f", "HEX": "0-9A-F", "base32": "A-Z2-7", "alphanumeric": "0-9A-Za-z",
              "base64": "0-9A-Za-z+/", "base64url": "0-9A-Za-z_-"}
@@ -73,13 +78,30 @@ def randomness(string: str) -> float | None:
     return _tail(sum(scores) / math.sqrt(len(scores)))
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end with padding, string without it) of every string to test: whole runs, and their parts between
+    '+' and '/' and between '_' and '-', so that a key is also found behind the path or name it is joined to."""
+    for run in _CANDIDATE.finditer(text):
+        start, stop = run.span(1)
+        for a, b in {(start, stop), *(part.span() for kind in _PARTS for part in kind.finditer(text, start, stop))}:
+            yield a, run.end() if b == stop else b, text[a:b]
+
+
 def random_strings(text: str, rate: float) -> Iterator[tuple[int, int]]:
     """Strings called random, so that at most a share ``rate`` of them is expected to be written words: the
-    Benjamini-Hochberg rule over all candidate strings of the text."""
-    found = [(p, m.span()) for m in _CANDIDATE.finditer(text) if (p := randomness(m[0].rstrip("="))) is not None]
+    Benjamini-Hochberg rule over all candidate strings of the text. Overlapping ones are joined."""
+    found = [(p, start, end) for start, end, string in _candidates(text) if (p := randomness(string)) is not None]
     found.sort()
-    passed = max((i for i, (p, _) in enumerate(found, 1) if p <= rate * i / len(found)), default=0)
-    return (span for _, span in found[:passed])
+    passed = max((i for i, (p, _, _) in enumerate(found, 1) if p <= rate * i / len(found)), default=0)
+    first = last = 0
+    for _, start, end in sorted(found[:passed], key=lambda f: f[1:]):
+        if start >= last:
+            if last:
+                yield first, last
+            first = start
+        last = max(last, end)
+    if last:
+        yield first, last
 
 
 def secrets_in(text: str, rate: float) -> list[tuple[int, str, int]]:

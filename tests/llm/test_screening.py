@@ -94,6 +94,22 @@ def test_secrets(spark):
     assert key not in masked[0] and "token=abc" in masked[0] and masked[1:] == ODD
 
 
+@pytest.mark.parametrize("text, secret", [
+    ("export AWS_SECRET_ACCESS_KEY={}\n", "q8Zt3nVx0PfK7mWb2RyL5sHd9JcU4eGa6TiN1oXw"),
+    ("DB_PASS={}", "q8Zt3nVx0PfK7mWb2RyL5sHd9JcU4eGa=="),
+    ("see https://x.example.com/f?sig={}&page=2", "q8Zt3nVx0PfK7mWb2RyL5sHd9JcU4eGa"),
+    ("see https://x.example.com/my-files/a_b/{}", "q8Zt3nVx0Pf-7mWb2RyL5sHd9_cU4eGa"),
+    ("live_key-{}", "q8Zt3nVx0Pf/7mWb2RyL5sHd9+cU4eGa"),
+])
+def test_secrets_joined_to_names_and_paths(text, secret):
+    """None of these values is a real credential."""
+    start = text.index("{}")
+    found = secrets.secrets_in(text.format(secret), 0.001)
+    assert [kind for _, kind, _ in found] == ["random"]
+    assert found[0][0] <= start and found[0][2] == start + len(secret)
+    assert secrets.secrets_in(text.format("the_usual-place/of_long-names"), 0.001) == []
+
+
 def test_tokens_equal_tiktoken(spark):
     ranks = queries.vocabulary(spark)
     plain = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT, mergeable_ranks={t: i for i, t in enumerate(ranks)},
