@@ -14,6 +14,13 @@ from shopframe.llm.sampling import labelled_sample
 
 ORDER = 4
 DISCOUNT = 0.75
+#: From so many texts of a language on, only runs of characters that several of them share are learned; a garbled
+#: text would otherwise fit the model that counted it.
+MANY = 20
+#: A text is rejected beyond ``FACTOR`` times the excess that ``QUANTILE`` of its language's texts stay below. That is
+#: 20 to 40 for ordinary prose, whose lists, capitals and foreign passages reach about 20; a hundred or more random letters
+#: reach 48 at least.
+QUANTILE, FACTOR = 0.95, 20
 #: Characters scored at once.
 PIECE = 1 << 17
 _LETTER = np.zeros(0x110000, bool)
@@ -84,8 +91,8 @@ class LanguageModels:
 
     languages: list[str]
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-    usual: float = 0.0
-    most: float = np.inf
+    usual: np.ndarray | None = None
+    most: np.ndarray | None = None
 
     @classmethod
     def fit(cls, counted: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
@@ -123,16 +130,29 @@ class LanguageModels:
         total = sum(self._scores(wanted[i : i + PIECE]).sum(0, dtype=np.float64) for i in range(0, len(wanted), PIECE))
         return -total / len(wanted), len(wanted)
 
-    def excess(self, entropy: float, n: int) -> float:
-        """How far a text's best cross-entropy lies above the usual one, in a unit that suits any length."""
-        return (entropy - self.usual) * min(n, 400) ** 0.5
+    def excess(self, entropy: float, n: int, language: int) -> float:
+        """How far a text's cross-entropy lies above the language's usual one, in a unit that suits any length."""
+        return (entropy - self.usual[language]) * min(n, 400) ** 0.5
+
+    def set_limits(self, lang: np.ndarray, entropy: np.ndarray, n: np.ndarray) -> None:
+        """Learn each language's usual cross-entropy and largest allowed excess from texts that are known to be in it.
+        Languages without such a text take the median of all and the widest limit."""
+        self.usual = np.full(len(self.languages), np.median(entropy) if len(entropy) else 0.0)
+        self.most = np.full(len(self.languages), np.nan)
+        for i, one in enumerate(self.languages):
+            if (own := lang == one).any():
+                self.usual[i] = np.median(entropy[own])
+                high = np.quantile([self.excess(e, m, i) for e, m in zip(entropy[own], n[own])], QUANTILE)
+                self.most[i] = FACTOR * max(1.0, high)
+        self.most[np.isnan(self.most)] = np.nanmax(self.most) if len(entropy) else np.inf
 
 
 def train(docs: DataFrame, key: str, text: str, lang: str, learn: Column, each: int = 2000) -> LanguageModels:
     """Fit one model per value of ``lang`` from rows where ``learn`` holds.
 
-    At most about ``each`` texts per language are used, whole; a fifth of them isn't counted but sets the limit
-    beyond which a text is rejected: one and a half times the largest excess cross-entropy among them.
+    At most about ``each`` texts per language are used, whole; a fifth of them isn't counted. Those of them that are
+    identified as labelled set the limit beyond which a text is rejected, by a quantile that a few garbled or wrongly
+    labelled texts don't move.
     """
     sample = labelled_sample(docs.where(learn & F.col(text).isNotNull()).select(
         F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")), "key", "lang", each)
@@ -142,25 +162,29 @@ def train(docs: DataFrame, key: str, text: str, lang: str, learn: Column, each:
         for batch in batches:
             langs = np.array(batch.column(1).to_pylist(), object)
             for one in set(langs):
-                found = [grams(p) for i in np.flatnonzero(langs == one)
+                found = [np.unique(grams(p), return_counts=True) for i in np.flatnonzero(langs == one)
                          if len(p := characters(batch.column(0)[int(i)].as_py()))]
                 if found:
-                    keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([one] * len(keys)), pa.array(keys.view(np.int64)),
-                                                      pa.array(counts)], ["lang", "gram", "n"])
-
-    rows = (sample.where(~aside).select("text", "lang").mapInArrow(count, "lang string, gram bigint, n bigint")
-            .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+                    keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+                    counts = np.bincount(place, np.concatenate([c for _, c in found])).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([one] * len(keys)), pa.array(keys.view(np.int64)), pa.array(counts),
+                         pa.array(np.bincount(place))], ["lang", "gram", "n", "texts"])
+
+    learned = sample.where(~aside)
+    many = [r["lang"] for r in learned.groupBy("lang").count().where(F.col("count") >= MANY).collect()]
+    rows = (learned.select("text", "lang").mapInArrow(count, "lang string, gram bigint, n bigint, texts bigint")
+            .groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
+            .where((F.col("texts") > 1) | ~F.col("lang").isin(many)).select("lang", "gram", "n").toPandas())
     counted = {}
     for one, part in rows.groupby("lang"):
         keys = part["gram"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
         counted[one] = keys[order], part["n"].to_numpy()[order].astype(float)
     models = LanguageModels.fit(counted)
-    tried = identify(sample.where(aside).select("text"), models).select("entropy", "n").where("n > 0").toPandas()
-    if len(tried):
-        models.usual = float(tried["entropy"].median())
-        models.most = 1.5 * max(1.0, *(models.excess(e, n) for e, n in zip(tried["entropy"], tried["n"])))
+    tried = identify(sample.where(aside).select("text", "lang"), models).where("n > 0 and lang = lang_pred").select(
+        "lang", "entropy", "n").toPandas()
+    models.set_limits(*(tried[c].to_numpy() for c in ("lang", "entropy", "n")))
     return models
 
 
@@ -180,7 +204,7 @@ def identify(docs: DataFrame, models: LanguageModels, text: str = "text") -> Dat
         best = int(entropy.argmin())
         share = 1 / np.exp(np.maximum((entropy[best] - entropy) * min(n, 100), -50)).sum()
         return (known.languages[best], float(share), float(entropy[best]), n,
-                bool(known.excess(entropy[best], n) > known.most))
+                known.most is not None and bool(known.excess(entropy[best], n, best) > known.most[best]))
 
     return add_columns(docs, text, "string", "lang_pred string, score double, entropy double, n bigint, rejected boolean",
                        lambda texts: [judge(shared.value, t) for t in texts])

@@ -47,6 +47,20 @@ def test_language_models(spark):
     assert total == pytest.approx(1, abs=1e-6)
 
 
+def test_garbled_texts_among_the_labelled_ones(spark):
+    """A few texts of random letters, made up for the test, are rejected although they are labelled and learned from;
+    the few texts of a rare language are kept."""
+    rng = random.Random(4)
+    say = lambda parts: "".join(rng.choice(parts) for _ in range(300))
+    words = {"one": ["the ", "river ", "runs ", "over ", "stones "], "two": ["der ", "fluss ", "ueber ", "steine ", "geht "]}
+    rows = [(i, say(words[lang]), lang) for i in range(400) for lang in [("one", "two")[i % 2]]]
+    rows += [(1000 + i, say("abcdefghijklmnopqrstuvwxyz "), ("one", "two")[i % 2]) for i in range(6)]
+    rows += [(2000 + i, say(["река ", "течёт ", "по ", "камням "]), "rare") for i in range(6)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, table, "").select("doc_id").collect()}
+    assert kept == {i for i, _, _ in rows if not 1000 <= i < 2000}
+
+
 def test_marginals_equal_sums_over_all_taggings():
     tagger = toxicity.ToxicTagger(bias=-1.0, steps=np.array([[2.0, 0.3], [0.5, 1.5]]))
     weights = np.random.default_rng(0).normal(size=11)
