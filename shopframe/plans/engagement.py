@@ -195,7 +195,8 @@ def like_counters(shop: Shop) -> ChangeSet:
     counter never drops below 0, and anonymous bumps add 1 to a blog. With
     running sums S_k of the deltas, a counter that starts at 0 ends at
     S_n + max(0, -min_k S_k). The toggle parity and the running sums are
-    prefix aggregates per key, computed without a single-task window.
+    prefix aggregates per key, computed without a single-task window. Malformed
+    bumps are the side output ``rejected_bumps``; ``replay_likes`` has the rejected toggles.
     """
     both = distinct_requests(shop.api_requests, [LIKE_ROUTE, BUMP_ROUTE])
     toggles = like_toggles(shop, both).where("accepted")
@@ -214,7 +215,9 @@ def like_counters(shop: Shop) -> ChangeSet:
         F.sum("bump").cast("bigint").alias("bumps"), F.max("ts").alias("changed_at"))
     likes = (F.col("_last") + F.greatest(F.lit(0), -F.col("_min"))).cast("bigint")
     counters = per.select("target_type", "target_id", likes.alias("likes"), "bumps", "changed_at")
-    return ChangeSet(counters.select("target_type", "target_id", "likes", "bumps"), {"like_counters": counters})
+    return ChangeSet(counters.select("target_type", "target_id", "likes", "bumps"), {"like_counters": counters},
+                     {"rejected_bumps": both.where((F.col("route") == BUMP_ROUTE) & F.col("malformed")).select(
+                         "seq", F.lit("malformed").alias("reason"))})
 
 
 _BURST_SCHEMA = "seq long, key string, window_start timestamp_ntz, rank int"

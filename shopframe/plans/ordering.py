@@ -231,8 +231,11 @@ def verify_payments(shop: Shop, key: str = "demo-shop-gateway-key") -> ChangeSet
     return ChangeSet(report, {"payments": shop.payments.unionByName(pays)})
 
 
+GATEWAY_ROUTES = ["POST /orders/phonepe/webhook", "POST /api/status/:txnId"]
+
+
 def gateway_updates(shop: Shop) -> DataFrame:
-    reqs = distinct_requests(shop.api_requests, ["POST /orders/phonepe/webhook", "POST /api/status/:txnId"])
+    reqs = distinct_requests(shop.api_requests, GATEWAY_ROUTES)
     v = F.col("v")
     webhook = F.col("route") == "POST /orders/phonepe/webhook"
     return reqs.where(~F.col("malformed")).select(
@@ -248,9 +251,11 @@ def apply_gateway_status(shop: Shop, updates: DataFrame | None = None) -> Change
     Webhooks and polls set orders by gateway reference; polls also set
     payments by transaction id. Values not allowed in a table leave it
     unchanged; the state machine is bypassed. ``max_by`` per entity is
-    combined map-side.
+    combined map-side. Malformed requests are the side output ``rejected_updates``.
     """
     upd = updates if updates is not None else gateway_updates(shop)
+    rejected = distinct_requests(shop.api_requests, GATEWAY_ROUTES).where("malformed").select(
+        "seq", F.lit("malformed").alias("reason"))
     heads = shop.order_headers.where(F.col("phonepe_order_id").isNotNull()).select(
         F.col("id"), F.col("phonepe_order_id").alias("reference"))
     pays = shop.payments.where(F.col("transaction_id").isNotNull()).select(
@@ -272,7 +277,7 @@ def apply_gateway_status(shop: Shop, updates: DataFrame | None = None) -> Change
     p = to_pays.select(F.col("id").alias("_pid"), F.col("status").alias("_new"))
     new_pays = (shop.payments.join(p, F.col("id") == p["_pid"], "left")
                 .withColumn("payment_status", F.coalesce("_new", "payment_status")).select(*shop.payments.columns))
-    return ChangeSet(report, {"order_headers": new_heads, "payments": new_pays})
+    return ChangeSet(report, {"order_headers": new_heads, "payments": new_pays}, {"rejected_updates": rejected})
 
 
 def submit_reviews(shop: Shop) -> ChangeSet:

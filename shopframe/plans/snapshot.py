@@ -81,7 +81,8 @@ def apply_steps(shop: Shop, target: str, steps: list[tuple[str, Callable[[Shop],
     short lineage; the next snapshot goes to ``target/snapshot``, where ``Shop`` can open it.
 
     Returns all rejections: job, seq and reason (for the one-time-code audit,
-    every result other than issued or success; gateway updates have none).
+    every result other than issued or success). Jobs that report the rows they
+    changed instead of each request give theirs as side outputs named ``rejected_*``.
     """
     spark = shop.spark
     current = shop
@@ -102,8 +103,10 @@ def apply_steps(shop: Shop, target: str, steps: list[tuple[str, Callable[[Shop],
             rejected = report.where(~F.col("result").isin("issued", "success")).select(
                 "seq", F.col("result").alias("reason"))
         else:
-            # Gateway updates and likes report the rows they changed, not each request.
             rejected = spark.createDataFrame([], "seq bigint, reason string")
+        for output, df in changes.extra.items():
+            if output.startswith("rejected_"):
+                rejected = rejected.unionByName(df.select("seq", "reason"))
         path = os.path.join(step_dir, "rejected")
         rejected.write.mode("overwrite").parquet(path)
         rejections.append(spark.read.parquet(path).select(F.lit(name).alias("job"), "seq", "reason"))
