@@ -11,7 +11,7 @@ from shopframe.functions import paths
 from shopframe.plans import accounts, engagement, ordering
 from shopframe.sources.requests import ingest_requests, quarantine
 from shopframe.sources.tables import Shop
-from shopframe.streaming.replay import KEY, ReplaySpec, by_columns, by_seq, fallback_key
+from shopframe.streaming.replay import KEY, ReplaySpec, by_columns, by_seq, fallback_key, joined_key
 
 
 def _body(log: DataFrame):
@@ -37,14 +37,13 @@ def _cart_key(shop: Shop, log: DataFrame) -> DataFrame:
 
 def _like_key(shop: Shop, log: DataFrame) -> DataFrame:
     t = jb.get(_body(log), "target_type", "string")
-    return log.withColumn(KEY, fallback_key(F.concat_ws("|", F.col("actor_id").cast("string"), t,
-                                                        paths.path_id("path").cast("string"))))
+    return log.withColumn(KEY, joined_key(F.col("actor_id"), t, paths.path_id("path")))
 
 
 def _target_key(shop: Shop, log: DataFrame) -> DataFrame:
     t = F.when(F.col("route") == engagement.BUMP_ROUTE, F.lit("blog")).otherwise(
         jb.get(_body(log), "target_type", "string"))
-    return log.withColumn(KEY, fallback_key(F.concat_ws("|", t, paths.path_id("path").cast("string"))))
+    return log.withColumn(KEY, joined_key(t, paths.path_id("path")))
 
 
 def _reference_key(shop: Shop, log: DataFrame) -> DataFrame:
