@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import heapq
+import math
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +20,16 @@ SAMPLE = 20_000
 TRIALS = 200
 #: Children of a node.
 BRANCHES = 8
-#: Vectors of a leaf that are searched in one task.
-BLOCK = 4096
+#: Sampled vectors that each leaf is fitted on.
+PER_LEAF = 16
+#: Vectors of a leaf, and queries, that are compared at once.
+BLOCK = 1024
+
+
+def _numbered(children: list[list[int]]) -> list[int]:
+    """A running number for each leaf, -1 for inner nodes."""
+    ends = iter(range(len(children)))
+    return [next(ends) if not c else -1 for c in children]
 
 
 @dataclass
@@ -58,8 +68,25 @@ class Tree:
                 heapq.heappush(open_nodes, (-len(group), len(centres), group))
                 centres.append(points[group].mean(0))
                 children.append([])
-        ends = iter(range(len(centres)))
-        return cls(np.array(centres), children, [next(ends) if not c else -1 for c in children])
+        return cls(np.array(centres), children, _numbered(children))
+
+    def grow(self, twigs: dict[int, Tree]) -> Tree:
+        """This tree with some leaves replaced by trees of their own."""
+        centres, children, at = [self.centres], [list(c) for c in self.children], len(self.centres)
+        for node, leaf in enumerate(self.leaf):
+            if leaf in twigs:
+                twig = twigs[leaf]
+                children[node] = [c + at for c in twig.children[0]]
+                children += [[c + at for c in below] for below in twig.children]
+                centres.append(twig.centres)
+                at += len(twig.centres)
+        reached, kept = [0], []
+        while reached:  # the roots of the new trees stand for the leaves they replace
+            kept.append(reached.pop())
+            reached += children[kept[-1]]
+        new = {node: i for i, node in enumerate(kept)}
+        children = [[new[c] for c in children[node]] for node in kept]
+        return Tree(np.concatenate(centres)[kept], children, _numbered(children))
 
     def visit(self, query: np.ndarray, most: int) -> list[int]:
         """The first ``most`` leaves in the order of a best-bin-first search: the queue always gives the open node
@@ -107,91 +134,144 @@ def _best(scores: np.ndarray, ids: list[list[int]], k: int) -> tuple[list[int],
     return [one for _, one in found], [float(-s) for s, _ in found]
 
 
+def _share(df: DataFrame, share: float) -> DataFrame:
+    """About that share of the rows, by a hash that doesn't depend on partitions."""
+    return df.where(F.pmod(F.xxhash64("h1", F.lit(1)), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)) + 1)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 20,
-            recall: float = 0.95) -> DataFrame:
+            recall: float = 0.95, sample: int = SAMPLE) -> DataFrame:
     """For every query row, the ``k`` rows of ``vectors`` with the largest inner product, its own id left out.
 
-    The tree is fitted on at most about ``SAMPLE`` vectors, but holds all of them. How many leaves a search visits
-    is widened until the wanted ``recall`` is reached on at most about ``TRIALS`` queries that are also compared with
-    every vector. Copies of a vector are searched once and share a score. Returns ``query_id``, ``rank`` (from 1),
-    ``vec_id`` and ``score`` (inner product of the given vectors in double precision), nearest first, ties to the
-    smaller id; fewer rows if there are fewer candidates. Null, empty and zero vectors, and vectors with null or
-    non-finite components, take no part; vectors of another length than most are left out. Ids are bigint.
+    The tree has as many leaves as the root of the number of vectors, each fitted on ``PER_LEAF`` of them; its upper
+    part is fitted on the driver on at most about ``sample`` vectors, the rest leaf by leaf in tasks. How many leaves a
+    search visits is widened until the wanted ``recall`` is reached on at most about ``TRIALS`` queries that are also
+    compared with every vector. All queries search their leaves in three rounds, each many times larger than the one
+    before; from the second on only vectors as good as the best ``k`` so far are passed on. Copies of a vector are
+    searched once and share a score.
+
+    Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (inner product of the given vectors in double
+    precision), nearest first, ties to the smaller id; fewer rows if there are fewer candidates. Null, empty and zero
+    vectors, and vectors with null or non-finite components, take no part; a vector shorter than others counts as if
+    zeros followed. Ids are bigint.
     """
     spark = vectors.sparkSession
     fit = (F.col("v").isNotNull() & (F.size("v") > 0) & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
            & F.exists("v", lambda x: x != 0))
     clean = lambda df: df.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("v")).where(fit)
-    length = clean(vectors).groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    length = clean(vectors.select(key, vector).unionByName(queries.select(key, vector))).agg(F.max(F.size("v"))).first()[0]
     empty = spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     if length is None:
         return empty
-    size = length["size"]
+    padded = F.concat("v", F.array_repeat(F.lit(0.0), F.lit(length) - F.size("v"))).alias("v")
     group = [F.xxhash64("v").alias("h1"), F.hash("v").alias("h2")]
     # k + 1 ids of each distinct vector are enough for any list, also one that leaves out a copy's own id
     rank = F.row_number().over(Window.partitionBy("h1", "h2").orderBy("id"))
-    points = settled(clean(vectors).where(F.size("v") == size).select("id", "v", *group).withColumn("r", rank).where(F.col("r") <= k + 1)
+    points = settled(clean(vectors).select("id", padded).select("id", "v", *group).withColumn("r", rank).where(F.col("r") <= k + 1)
                      .groupBy("h1", "h2").agg(F.sort_array(F.collect_list("id")).alias("ids"), F.first("v").alias("v")))
-    asked = settled(clean(queries).where(F.size("v") == size).select("id", "v", *group))
+    asked = settled(clean(queries).select("id", padded).select("id", "v", *group))
     wanted = asked.groupBy("h1", "h2").agg(F.first("v").alias("v")).withColumn("q", F.monotonically_increasing_id())
     wanted = settled(wanted)
     n, longest = points.agg(F.count("*"), F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))).first()
-    if not n or not wanted.head(1):
+    asking = wanted.count()
+    if not n or not asking:
         return empty
     longest = longest ** 0.5
+    tree = _fitted(points, n, longest, sample)
+    leaf_of = _placing(tree, longest)
+    placed = settled(points.select("ids", "v").mapInArrow(leaf_of, "ids array<bigint>, v array<double>, leaf int"))
+    trials = np.stack(_share(wanted, TRIALS / asking).select("v").toPandas()["v"].to_list() or [wanted.first()["v"]])
+    visits = _calibrate(placed, tree, trials, k, recall)
+
+    sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    held = settled(placed.join(sizes, "leaf").groupBy("leaf", F.pmod(F.xxhash64(F.col("ids")[0]), "blocks").alias("block"))
+                   .agg(F.collect_list(F.struct("ids", "v")).alias("held")).select("leaf", "held.ids", F.flatten("held.v").alias("base")))
+    best = spark.createDataFrame([], "q bigint, vec_id bigint, score double")
+    place = F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), F.asc("vec_id")))
+    ends = sorted({math.ceil(visits ** (i / 3)) for i in (1, 2, 3)})
+    for low, high in zip([0, *ends], ends):
+        least = best.groupBy("q").agg(F.when(F.count("*") > k, F.min("score")).alias("least"))
+        routed = wanted.join(least, "q", "left").select("q", "v", F.coalesce("least", F.lit(float("-inf"))).alias("least")).mapInArrow(
+            _routing(tree, low, high), "leaf int, q array<bigint>, v array<double>, least array<double>")
+        near = routed.join(held, "leaf").drop("leaf").mapInArrow(_comparing(k + 1), best.schema)
+        best = settled(best.unionByName(near).withColumn("r", place).where(F.col("r") <= k + 1).drop("r"))
+    lists = best.withColumn("r", place).groupBy("q").agg(F.sort_array(F.collect_list(F.struct("r", "vec_id", "score"))).alias("found"))
+    own = (asked.join(wanted.select("h1", "h2", "q"), ["h1", "h2"]).join(lists, "q")
+           .select(F.col("id").alias("query_id"), F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("id")), 1, k).alias("found")))
+    return own.select("query_id", F.posexplode("found").alias("place", "one")).select(
+        "query_id", (F.col("place") + 1).alias("rank"), "one.vec_id", "one.score")
+
 
-    def some(df: DataFrame, most: int) -> np.ndarray:
-        share = min(1.0, most / max(1, df.count()))
-        rows = df.where(F.pmod(F.xxhash64("h1", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)) + 1).select("v").toPandas()["v"]
-        return np.stack(rows.to_list())
+def _fitted(points: DataFrame, n: int, longest: float, sample: int) -> Tree:
+    """A tree with about as many leaves as the root of ``n``. What the sample is too small for is fitted by tasks, each
+    on the sampled vectors of one leaf."""
+    leaves = math.isqrt(n)
+    first = np.stack(_share(points, sample / n).select("v").toPandas()["v"].to_list() or [points.first()["v"]])
+    tree = Tree.fit(_lifted(first, longest), max(1, min(leaves, sample // PER_LEAF)))
+    if leaves <= sample // PER_LEAF:
+        return tree
 
-    tree = Tree.fit(_lifted(some(points, SAMPLE), longest), max(1, min(SAMPLE // 16, n // 64)))
-    shared = spark.sparkContext.broadcast(tree)
+    def split(part: pa.Table) -> pa.Table:
+        rows = _lifted(_matrix(part["v"].combine_chunks()), longest)
+        twig = Tree.fit(rows, max(1, len(rows) // PER_LEAF))
+        return pa.table({"leaf": part["leaf"].slice(0, 1), "twig": pa.array([pickle.dumps(twig)], pa.binary())})
 
+    more = _share(points, leaves * PER_LEAF / n).select("ids", "v").mapInArrow(
+        _placing(tree, longest), "ids array<bigint>, v array<double>, leaf int")
+    twigs = more.groupBy("leaf").applyInArrow(split, "leaf int, twig binary").collect()
+    grown = {r["leaf"]: pickle.loads(r["twig"]) for r in twigs}
+    return tree.grow({leaf: twig for leaf, twig in grown.items() if twig.children[0]})
+
+
+def _placing(tree: Tree, longest: float):
+    """Add to ids and vectors the leaf that they fall into."""
     def place(batches):
         for batch in batches:
-            leaf = shared.value.place(_lifted(_matrix(batch.column(1)), longest)) if batch.num_rows else np.zeros(0, int)
+            leaf = tree.place(_lifted(_matrix(batch.column(1)), longest)) if batch.num_rows else np.zeros(0, int)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf, pa.int32())], ["ids", "v", "leaf"])
 
-    placed = settled(points.select("ids", "v").mapInArrow(place, "ids array<bigint>, v array<double>, leaf int"))
-    trials = some(wanted, TRIALS)
-    visits = _calibrate(placed, tree, trials, k, recall)
+    return place
 
+
+def _routing(tree: Tree, low: int, high: int):
+    """Send queries to the leaves that they visit from the ``low``-th to before the ``high``-th. Queries that visit the
+    same leaf travel together."""
     def route(batches):
+        for whole in batches:
+            for at in range(0, whole.num_rows, BLOCK):
+                batch = whole.slice(at, BLOCK)
+                q, v, least = batch.column(0).to_numpy(), _matrix(batch.column(1)), batch.column(2).to_numpy()
+                ways = [tree.visit(one, high)[low:] for one in np.pad(v, ((0, 0), (0, 1)))]
+                leaf = np.array([leaf for way in ways for leaf in way], np.int32)
+                order = np.argsort(leaf, kind="stable")
+                row = np.repeat(np.arange(len(ways)), [len(w) for w in ways])[order]
+                names, starts = np.unique(leaf[order], return_index=True)
+                ends = [*starts.tolist(), len(row)]
+                lists = lambda values, width=1: pa.ListArray.from_arrays(pa.array(np.array(ends) * width, pa.int32()), pa.array(values))
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), lists(q[row]), lists(v[row].ravel(), v.shape[1]),
+                                                  lists(least[row])], ["leaf", "q", "v", "least"])
+
+    return route
+
+
+def _comparing(k: int):
+    """Compare blocks of queries with blocks of vectors; each query's best ``k`` that reach its least score go on."""
+    def compare(batches):
         for batch in batches:
-            if batch.num_rows:
-                ways = [shared.value.visit(q, visits) for q in np.pad(_matrix(batch.column(1)), ((0, 0), (0, 1)))]
-                at = np.repeat(np.arange(len(ways)), [len(w) for w in ways])
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)),
-                                                  pa.array(np.concatenate(ways), pa.int32())], ["q", "v", "leaf"])
-
-    sizes = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    routed = (wanted.select("q", "v").mapInArrow(route, "q bigint, v array<double>, leaf int").join(sizes, "leaf")
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select("leaf", "block", "q", "v"))
-    held = placed.join(sizes, "leaf").select("leaf", F.pmod(F.xxhash64(F.col("ids")[0]), "blocks").cast("int").alias("block"), "ids", "v")
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = ([], [], [])
-        if left.num_rows and right.num_rows:
-            base, ids = _matrix(right["v"].combine_chunks()), right["ids"].to_pylist()
-            for low in range(0, left.num_rows, 256):
-                part = left.slice(low, 256)
-                for q, scores in zip(part["q"].to_pylist(), _matrix(part["v"].combine_chunks()) @ base.T):
-                    near, score = _best(scores, ids, k + 1)
-                    for column, value in zip(found, ([q] * len(near), near, score)):
-                        column.extend(value)
-        return pa.table({"q": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()),
-                         "score": pa.array(found[2], pa.float64())})
-
-    near = (routed.groupBy("leaf", "block").cogroup(held.groupBy("leaf", "block"))
-            .applyInArrow(search, "q bigint, vec_id bigint, score double"))
-    order = [F.desc("score"), F.asc("vec_id")]
-    lists = near.withColumn("r", F.row_number().over(Window.partitionBy("q").orderBy(*order))).where(F.col("r") <= k + 1)
-    lists = lists.groupBy("q").agg(F.sort_array(F.collect_list(F.struct("r", "vec_id", "score"))).alias("found"))
-    own = (asked.join(wanted.select("h1", "h2", "q"), ["h1", "h2"]).join(lists, "q")
-           .select(F.col("id").alias("query_id"), F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("id")), 1, k).alias("found")))
-    return own.select("query_id", F.posexplode("found").alias("place", "one")).select(
-        "query_id", (F.col("place") + 1).alias("rank"), "one.vec_id", "one.score")
+            found = ([], [], [])
+            for q, v, least, ids, base in zip(*(batch.column(i) for i in range(5))):
+                q, ids = q.as_py(), ids.as_py()
+                scores = v.values.to_numpy().reshape(len(q), -1) @ base.values.to_numpy().reshape(len(ids), -1).T
+                for one, row, bound in zip(q, scores, least.values.to_numpy()):
+                    good = np.flatnonzero(row >= bound - 1e-9 * abs(bound)) if bound > -np.inf else np.arange(len(row))
+                    if len(good):
+                        near, score = _best(row[good], [ids[i] for i in good], k)
+                        for column, value in zip(found, ([one] * len(near), near, score)):
+                            column.extend(value)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, (pa.int64(), pa.int64(), pa.float64()))],
+                                             ["q", "vec_id", "score"])
+
+    return compare
 
 
 def _calibrate(placed: DataFrame, tree: Tree, trials: np.ndarray, k: int, recall: float) -> int:

@@ -180,6 +180,21 @@ def test_neighbours(spark):
     assert nearest.nearest(table.limit(0), table).count() == 0
 
 
+def test_neighbours_in_a_tree_of_two_parts(spark):
+    """A sample too small for all leaves is completed leaf by leaf; a short vector counts as if zeros followed."""
+    vectors = np.random.default_rng(6).normal(size=(2500, 4))
+    vectors[3, 2:] = 0
+    rows = [(i, v.tolist() if i != 3 else v[:2].tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = nearest.nearest(table, table.where("vec_id % 50 = 3"), k=5, sample=200).collect()
+    hits = 0
+    for q in range(3, 2500, 50):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:5].tolist()) & {r["vec_id"] for r in found if r["query_id"] == q})
+    assert len(found) == 250 and hits >= 0.9 * 250
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     folder = os.path.join(data_root, "odd")
     table = spark.read.parquet(f"{folder}/documents.parquet").withColumn("n_hit", F.lit("own"))
