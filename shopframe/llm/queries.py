@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.llm import (byte_bpe, decontaminate, language_id, nearest, secrets, simhash, substring_dedup,
-                           suffix_dedup, toxicity, url_reputation)
+from shopframe.llm import (byte_bpe, decontaminate, divergence, language_id, nearest, quality, resampling, secrets, simhash,
+                           substring_dedup, suffix_dedup, toxicity, url_reputation)
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 URL_RULES = [url_reputation.Rule(True, "net", "/"), url_reputation.Rule(False, "example.net", "/en/"),
@@ -101,3 +101,21 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
     kept = suffix_dedup.remove_repeated_bytes(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, learned from two thirds of the labelled ones."""
+    docs, apart = _table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality.train(docs, _table(spark, folder, "labels"), "doc_id", "text", "quality", ~apart)
+    return quality.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are spread like the benchmark's."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the documents' sources differ within each language, and by which terms."""
+    return divergence.audit_sources(_table(spark, folder, "documents"))
