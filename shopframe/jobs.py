@@ -41,14 +41,14 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, "outputs", name, uuid.uuid4().hex)
 
 
-def _apply(spark: SparkSession, name: str, changes: ChangeSet) -> DataFrame:
+def _apply(spark: SparkSession, name: str, changes: ChangeSet, table: str | None = None) -> DataFrame:
     """Write the job's tables, side outputs, rejected requests and report,
-    then return the report as read back, so it is computed once."""
+    then return the report, or the changed ``table``, as read back, so it is computed once."""
     target = output_folder(spark, name)
     changes.write(target)
     report_path = os.path.join(target, "report")
     changes.report.write.mode("overwrite").parquet(report_path)
-    return spark.read.parquet(report_path)
+    return spark.read.parquet(os.path.join(target, "tables", table) if table else report_path)
 
 
 def _materialize(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -186,14 +186,12 @@ def create_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 def set_default_address(spark: SparkSession, root: str) -> DataFrame:
     changes = accounts.set_default_address(_shop(spark, root))
-    _apply(spark, "set_default_address", changes)
-    return changes.tables["addresses"].select("id", "user_id", "is_default")
+    return _apply(spark, "set_default_address", changes, "addresses").select("id", "user_id", "is_default")
 
 
 def delete_addresses(spark: SparkSession, root: str) -> DataFrame:
     changes = accounts.delete_addresses(_shop(spark, root))
-    _apply(spark, "delete_addresses", changes)
-    return changes.tables["addresses"].select("id", "user_id", "is_default")
+    return _apply(spark, "delete_addresses", changes, "addresses").select("id", "user_id", "is_default")
 
 
 def audit_otp(spark: SparkSession, root: str) -> DataFrame:

@@ -18,12 +18,17 @@ class ChangeSet:
 
     ``report`` has one row per request (accepted or with a ``reason``);
     ``tables`` holds the tables after the job, by name; ``extra`` holds side
-    outputs such as removed files or counters.
+    outputs such as removed files or counters. ``added`` holds, for tables that
+    only gain rows, the old table and the new rows; they count as ``tables`` too.
     """
 
     report: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     extra: dict[str, DataFrame] = field(default_factory=dict)
+    added: dict[str, tuple[DataFrame, DataFrame]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self.tables = self.tables | {name: old.unionByName(new) for name, (old, new) in self.added.items()}
 
     @property
     def rejected(self) -> DataFrame:
@@ -32,9 +37,15 @@ class ChangeSet:
         return self.report.where(~F.col("accepted"))
 
     def write(self, target: str) -> None:
-        """Write every table, side output and the rejected requests under ``target``."""
+        """Write changed tables, new rows, side outputs and the rejected requests under ``target``.
+
+        Of a table that only gains rows, just the new rows are written. ``Shop.after(target)`` opens the next snapshot.
+        """
         for name, df in self.tables.items():
-            df.write.mode("overwrite").parquet(os.path.join(target, "tables", name))
+            if name not in self.added:
+                df.write.mode("overwrite").parquet(os.path.join(target, "tables", name))
+        for name, (_, new) in self.added.items():
+            new.write.mode("overwrite").parquet(os.path.join(target, "added", name))
         for name, df in self.extra.items():
             df.write.mode("overwrite").parquet(os.path.join(target, name))
         self.rejected.write.mode("overwrite").parquet(os.path.join(target, "rejected"))

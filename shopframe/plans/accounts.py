@@ -75,9 +75,7 @@ def register_users(shop: Shop) -> ChangeSet:
         F.col("ts").alias("created_at"))
     carts = new_ids(new_accounts.select("seq", F.col("id").alias("user_id"), F.col("ts").alias("created_at")),
                     shop.carts, name="id").select("id", "user_id", "created_at")
-    return ChangeSet(report, {"accounts": shop.accounts.unionByName(accounts),
-                              "carts": shop.carts.unionByName(carts)},
-                     {"new_accounts": accounts, "new_carts": carts})
+    return ChangeSet(report, added={"accounts": (shop.accounts, accounts), "carts": (shop.carts, carts)})
 
 
 def create_carts(shop: Shop) -> ChangeSet:
@@ -99,7 +97,7 @@ def create_carts(shop: Shop) -> ChangeSet:
     report = out.select("seq", "user_id", reason.isNull().alias("accepted"), reason.alias("reason"))
     accepted = out.where(reason.isNull()).select("seq", "user_id", F.col("ts").alias("created_at"))
     carts = new_ids(accepted, shop.carts).select("id", "user_id", "created_at")
-    return ChangeSet(report, {"carts": shop.carts.unionByName(carts)}, {"new_carts": carts})
+    return ChangeSet(report, added={"carts": (shop.carts, carts)})
 
 
 def create_addresses(shop: Shop) -> ChangeSet:
@@ -130,7 +128,7 @@ def create_addresses(shop: Shop) -> ChangeSet:
     report = out.select("seq", "user_id", reason.isNull().alias("accepted"), reason.alias("reason"))
     accepted = out.where(reason.isNull()).select("seq", *key, "is_default")
     added = new_ids(accepted, shop.addresses).select("id", *key, "is_default")
-    return ChangeSet(report, {"addresses": shop.addresses.unionByName(added)}, {"new_addresses": added})
+    return ChangeSet(report, added={"addresses": (shop.addresses, added)})
 
 
 def set_default_address(shop: Shop) -> ChangeSet:

@@ -7,7 +7,7 @@ matching routes of the request log.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.functions import body as jb
@@ -136,7 +136,7 @@ def create_blog_posts(shop: Shop) -> ChangeSet:
         "id", "title", "url_reference", "summary", "content", "category", "author",
         F.lit(None).cast("string").alias("image_url"), F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"),
         "estimated_read_time", F.lit(0).alias("likes"))
-    return ChangeSet(report, {"blogs": shop.blogs.unionByName(added)})
+    return ChangeSet(report, added={"blogs": (shop.blogs, added)})
 
 
 def patch_blogs(shop: Shop) -> ChangeSet:
@@ -213,13 +213,13 @@ def create_comments(shop: Shop) -> ChangeSet:
     report = out.select("seq", "blog_id", "user_id", ok.alias("accepted"), F.col("_reason").alias("reason"))
     added = new_ids(out.where(ok), shop.blog_comments).select("id", "blog_id", "user_id", "comment",
                                                               F.lit(0).alias("likes"), F.col("ts").alias("posted_at"))
-    return ChangeSet(report, {"blog_comments": shop.blog_comments.unionByName(added)})
+    return ChangeSet(report, added={"blog_comments": (shop.blog_comments, added)})
 
 
 def moderate_comments(shop: Shop, delete_needs_admin_and_owner: bool = True) -> ChangeSet:
     """Comment edits and deletes by the caller (``actor_id``/``actor_role``).
 
-    An edit needs the comment's owner and resets posted_at; a delete needs
+    An edit needs a text and the comment's owner and resets posted_at; a delete needs
     the owner and the Admin role (with ``delete_needs_admin_and_owner=False``,
     the owner or an Admin). A comment is gone for every request after the
     first accepted delete; the last accepted edit before it sets the text.
@@ -240,7 +240,8 @@ def moderate_comments(shop: Shop, delete_needs_admin_and_owner: bool = True) ->
     gone_at = deletes.groupBy("comment_id").agg(F.min("seq").alias("_gone_at"))
     out = reqs.join(gone_at, "comment_id", "left")
     missing = F.col("_owner").isNull() | (F.col("seq") > F.coalesce(F.col("_gone_at"), F.lit(1 << 62)))
-    reason = first_reason((F.col("malformed"), "malformed"), (missing, "not_found"), (~F.col("_allowed"), "forbidden"))
+    reason = first_reason((F.col("malformed"), "malformed"), (missing, "not_found"), (~F.col("_allowed"), "forbidden"),
+                          ((F.col("op") == "edit") & F.col("comment").isNull(), "invalid"))
     out = settle(out.withColumn("_reason", reason))
     ok = F.col("_reason").isNull()
     report = out.select("seq", "op", "comment_id", ok.alias("accepted"), F.col("_reason").alias("reason"))
@@ -302,7 +303,11 @@ def blog_media_upload(shop: Shop) -> ChangeSet:
     blogs_out = b.select(*[F.coalesce(F.col("_l._url"), F.col("image_url")).alias("image_url") if c == "image_url"
                            else F.coalesce(F.col("_l.ts"), F.col("updated_at")).alias("updated_at") if c == "updated_at"
                            else F.col(c) for c in shop.blogs.columns])
-    return ChangeSet(report, {"blogs": blogs_out})
+    # An upload replaces the one before it, the first one the stored image.
+    before = F.lag("_url").over(Window.partitionBy("blog_id").orderBy("seq"))
+    stale = out.where(ok).select("blog_id", F.coalesce(before, F.nullif("_old", F.lit(""))).alias("image_url"))
+    stale = stale.where("image_url is not null").withColumn("file_path", media.file_path("image_url"))
+    return ChangeSet(report, {"blogs": blogs_out}, {"stale_files": stale})
 
 
 def create_wishlist_entries(shop: Shop) -> ChangeSet:
@@ -327,7 +332,7 @@ def create_wishlist_entries(shop: Shop) -> ChangeSet:
     ok = F.col("_reason").isNull()
     report = out.select("seq", "user_id", "product_id", ok.alias("accepted"), F.col("_reason").alias("reason"))
     added = new_ids(out.where(ok), shop.wishlists).select("id", "user_id", "product_id")
-    return ChangeSet(report, {"wishlists": shop.wishlists.unionByName(added)})
+    return ChangeSet(report, added={"wishlists": (shop.wishlists, added)})
 
 
 def delete_wishlist_entries(shop: Shop) -> ChangeSet:
@@ -371,7 +376,7 @@ def create_job_listings(shop: Shop) -> ChangeSet:
     ok = F.col("_reason").isNull()
     report = out.select("seq", "title", ok.alias("accepted"), F.col("_reason").alias("reason"))
     added = new_ids(out.where(ok), shop.job_listings).select("id", *JOB_FIELDS)
-    return ChangeSet(report, {"job_listings": shop.job_listings.unionByName(added)})
+    return ChangeSet(report, added={"job_listings": (shop.job_listings, added)})
 
 
 def delete_job_listings(shop: Shop) -> ChangeSet:

@@ -5,15 +5,16 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe import schemas
 from shopframe.functions import body as jb
+from shopframe.functions import paths
 from shopframe.operators import acceptance, scan
-from shopframe.operators.changes import ChangeSet, first_reason, new_ids, settle
+from shopframe.operators.changes import ChangeSet, first_reason, settle
 from shopframe.sources.requests import distinct_requests
-from shopframe.sources.tables import Shop
+from shopframe.sources.tables import Shop, max_id
 
 LIKE_ROUTE = "POST /likes/:id"
 BUMP_ROUTE = "PATCH /blogs/blogslike/:id"
@@ -69,7 +70,6 @@ def cart_commands(shop: Shop) -> DataFrame:
     v = F.col("v")
     op = F.when(F.col("route") == "POST /cart/items", "add").when(F.col("route") == "PUT /cart/items", "set") \
         .otherwise("remove")
-    from shopframe.functions import paths
     return reqs.select("seq", "ts", "malformed", op.alias("op"),
                        jb.get(v, "user_id", "bigint").alias("user_id"),
                        jb.get(v, "product_id", "bigint").alias("body_product_id"),
@@ -77,87 +77,69 @@ def cart_commands(shop: Shop) -> DataFrame:
                        paths.query_id("path").alias("item_id"))
 
 
-_CART_STATE = "struct<exists:int,qty:int,out:array<struct<seq:bigint,ok:boolean,reason:string,qty:int,created:boolean>>>"
-
-
 def replay_cart(shop: Shop, commands: DataFrame | None = None) -> ChangeSet:
     """Replay add, set and remove commands over the cart lines.
 
-    Commands are first resolved to a line key (cart, product): add and set
-    through the user's cart, remove through the id of an existing line. Each
-    key's commands are then folded in seq order with ``aggregate`` (a JVM
-    higher-order function) over the key's sorted command list; one key is a
-    single cart line, so its list is that line's own history.
+    Commands are first resolved to a line: add and set through the user's cart and the product, remove through the id
+    of a stored line. A line without a product, or one that repeats a cart's product, can only be removed. Then each
+    line's commands are numbered through by running aggregates in seq order: whether the line exists depends on the
+    last command that creates or deletes it, its quantity on the last one that sets it and the additions since. So no
+    line's history is ever held as a whole, and all of it takes one shuffle.
+
+    New lines have ids after the stored ones, in the order of the requests that created them.
     """
     cmds = commands if commands is not None else cart_commands(shop)
     users = shop.accounts.select(F.col("id").alias("user_id")).distinct().withColumn("_user", F.lit(True))
     carts = shop.carts.select("user_id", F.col("id").alias("_cart")).dropDuplicates(["user_id"])
-    lines = shop.cart_items.select(F.col("id").alias("item_id"), F.col("cart_id").alias("_icart"),
-                                   F.col("product_id").alias("_iprod"), F.col("quantity").alias("_iqty"))
-    cmds = (cmds.join(users, "user_id", "left").join(carts, "user_id", "left")
-                .join(lines.select("item_id", "_icart", "_iprod"), "item_id", "left"))
-    is_remove = F.col("op") == "remove"
-    cart_id = F.when(is_remove, F.col("_icart")).otherwise(F.col("_cart"))
-    product_id = F.when(is_remove, F.col("_iprod")).otherwise(F.col("body_product_id"))
-    cmds = cmds.withColumn("cart_id", cart_id).withColumn("product_id", product_id)
-    pre = first_reason(
-        (F.col("malformed"), "malformed"),
-        (~is_remove & F.col("_user").isNull(), "unknown_user"),
-        (~is_remove & F.col("_cart").isNull(), "no_cart"),
-        (is_remove & F.col("_icart").isNull(), "not_found"))
-    cmds = cmds.withColumn("_pre", pre)
-    known_products = shop.products.select(F.col("id").alias("product_id")).distinct().withColumn("_known", F.lit(True))
-    live = (cmds.where(F.col("_pre").isNull()).join(known_products, "product_id", "left")
-            .select("cart_id", "product_id", F.struct(
-                "seq", "op", F.col("body_quantity").alias("q"), F.col("_known").isNotNull().alias("known"),
-                F.col("item_id").alias("item")).alias("c")))
-    initial = (shop.cart_items.groupBy("cart_id", "product_id")
-               .agg(F.min_by(F.struct(F.col("id").alias("id"), F.col("quantity").alias("q")), "id").alias("_init")))
-    per_key = live.groupBy("cart_id", "product_id").agg(F.array_sort(F.collect_list("c")).alias("_cmds"))
-    per_key = per_key.join(initial, ["cart_id", "product_id"], "left")
-    init = F.struct(F.when(F.col("_init").isNotNull(), 1).otherwise(0).alias("exists"),
-                    F.col("_init.q").alias("qty"),
-                    F.array().cast("array<struct<seq:bigint,ok:boolean,reason:string,qty:int,created:boolean>>").alias("out"))
-
-    def step(acc, c):
-        ex, qty = acc["exists"], acc["qty"]
-        is_add, is_set = c["op"] == "add", c["op"] == "set"
-        add_new_ok = (ex == 0) & c["known"]
-        new_qty = F.when(c["q"].isNull() | (c["q"] == 0), F.lit(1)).otherwise(c["q"])
-        ok = F.when(is_add, (ex > 0) | c["known"]).when(is_set, ex > 0) \
-            .otherwise((ex == 1) & (c["item"] == F.col("_init.id")))
-        reason = F.when(ok, F.lit(None).cast("string")).when(is_add, "unknown_product").otherwise("not_found")
-        next_ex = (F.when(~ok, ex).when(is_add, F.when(ex > 0, ex).otherwise(2))
-                   .when(is_set, F.when(c["q"] == 0, 0).otherwise(ex)).otherwise(0))
-        next_qty = (F.when(~ok, qty).when(is_add, F.when(ex > 0, qty + 1).otherwise(new_qty))
-                    .when(is_set, F.when(c["q"] == 0, F.lit(None).cast("int")).otherwise(c["q"]))
-                    .otherwise(F.lit(None).cast("int")))
-        shown = F.when(ok & (next_ex > 0), next_qty)
-        rec = F.struct(c["seq"].alias("seq"), ok.alias("ok"), reason.alias("reason"), shown.alias("qty"),
-                       (ok & add_new_ok & is_add).alias("created"))
-        return F.struct(next_ex.alias("exists"), next_qty.alias("qty"),
-                        F.concat(acc["out"], F.array(rec)).alias("out"))
-
-    folded = per_key.select("cart_id", "product_id", "_init",
-                            F.aggregate("_cmds", init, step).alias("_final"))
-    folded = folded.checkpoint(eager=True)
-    results = folded.select("cart_id", "product_id", F.explode("_final.out").alias("r")).select(
-        "cart_id", "product_id", "r.*")
-    out = cmds.join(results.select("seq", F.col("ok").alias("_ok"), F.col("reason").alias("_reason"),
-                                   F.col("qty").alias("_qty")), "seq", "left")
-    reason = F.coalesce(F.col("_pre"), F.col("_reason"))
-    report = out.select("seq", "op", "cart_id", "product_id", reason.isNull().alias("accepted"),
-                        reason.alias("reason"), F.when(reason.isNull(), F.col("_qty")).cast("int").alias("quantity"))
-    finals = folded.where(F.col("_final.exists") > 0)
-    creators = (results.where("created").groupBy("cart_id", "product_id").agg(F.max("seq").alias("seq")))
-    originals = finals.where(F.col("_final.exists") == 1).select(
-        F.col("_init.id").alias("id"), "cart_id", "product_id", F.col("_final.qty").alias("quantity"))
-    fresh = finals.where(F.col("_final.exists") == 2).join(creators, ["cart_id", "product_id"]).select(
-        "seq", "cart_id", "product_id", F.col("_final.qty").alias("quantity"))
-    fresh = new_ids(fresh, shop.cart_items).select("id", "cart_id", "product_id", "quantity")
-    untouched = shop.cart_items.join(folded.select("cart_id", "product_id"), ["cart_id", "product_id"], "left_anti")
-    items = untouched.unionByName(originals).unionByName(fresh)
-    return ChangeSet(report, {"cart_items": items})
+    stored = F.struct("id", "quantity").alias("_stored")
+    leads = (shop.cart_items.where("product_id is not null").groupBy("cart_id", "product_id")
+             .agg(F.min_by(stored, "id").alias("_lead")))
+    lines = (shop.cart_items.join(leads, ["cart_id", "product_id"], "left")
+             .select(F.col("id").alias("item_id"), F.col("cart_id").alias("_icart"), F.col("product_id").alias("_iprod"),
+                     F.when(F.col("_lead.id").eqNullSafe(F.col("id")), None).otherwise(stored).alias("_single")))
+    cmds = cmds.join(users, "user_id", "left").join(carts, "user_id", "left").join(lines, "item_id", "left")
+    add, put, remove = (F.col("op") == op for op in ("add", "set", "remove"))
+    cmds = cmds.withColumns({"cart_id": F.when(remove, F.col("_icart")).otherwise(F.col("_cart")),
+                             "product_id": F.when(remove, F.col("_iprod")).otherwise(F.col("body_product_id")),
+                             "_single": F.when(remove, F.col("_single"))})
+    cmds = settle(cmds.withColumn("reason", first_reason(
+        (F.col("malformed"), "malformed"), (~remove & F.col("_user").isNull(), "unknown_user"),
+        (~remove & F.col("_cart").isNull(), "no_cart"), (remove & F.col("_icart").isNull(), "not_found"),
+        (add & F.col("product_id").isNull(), "unknown_product"), (put & F.col("product_id").isNull(), "not_found"))))
+    products = shop.products.select(F.col("id").alias("product_id")).distinct().withColumn("_known", F.lit(True))
+    live = (cmds.where("reason is null").join(products, "product_id", "left").join(leads, ["cart_id", "product_id"], "left")
+            .select("seq", "op", "cart_id", "product_id", F.col("_single.id").alias("_own"), F.col("body_quantity").alias("_q"),
+                    F.coalesce("_known", F.lit(False)).alias("_known"), F.coalesce("_single", "_lead").alias("_first")))
+
+    order = Window.partitionBy("cart_id", "product_id", "_own").orderBy("seq")
+    so_far, before = (order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    stored = F.col("_first").isNotNull()
+    empties = put & F.coalesce(F.col("_q") == 0, F.lit(False))
+    live = live.withColumn("_intact", stored & ~F.coalesce(F.bool_or(remove | empties).over(before), F.lit(False)))
+    live = live.withColumn("_leaves", F.when(add & F.col("_known"), True).when(empties | (remove & F.col("_intact")), False))
+    live = live.withColumn("_there", F.coalesce(F.last("_leaves", True).over(before), stored))
+    creates = add & F.col("_known") & ~F.col("_there")
+    live = live.withColumn("_added", F.sum((add & F.col("_there")).cast("int")).over(so_far))
+    sets = (F.when(creates, F.struct(F.when(F.col("_q") != 0, F.col("_q")).otherwise(1).alias("q"), "_added"))
+            .when(put & F.col("_there") & ~empties, F.struct(F.col("_q").alias("q"), "_added")))
+    live = live.withColumns({
+        "_set": F.coalesce(F.last(sets, True).over(so_far), F.struct(F.col("_first.quantity").alias("q"), F.lit(0).cast("bigint").alias("_added"))),
+        "_made": F.last(F.when(creates, F.col("seq")), True).over(so_far),
+        "_remains": F.coalesce(F.last("_leaves", True).over(so_far), stored)})
+    accepted = F.when(add, F.col("_there") | F.col("_known")).when(put, F.col("_there")).otherwise(F.col("_intact"))
+    quantity = F.when(F.col("_remains"), F.col("_set.q") + F.col("_added") - F.col("_set._added")).cast("int")
+    live = settle(live.select("seq", "op", "cart_id", "product_id", "_own", "_first", accepted.alias("accepted"),
+                              F.when(~accepted, F.when(add, "unknown_product").otherwise("not_found")).alias("reason"),
+                              F.when(accepted, quantity).alias("quantity"), F.struct("_remains", quantity.alias("quantity"), "_made").alias("_after")))
+    columns = ["seq", "op", "cart_id", "product_id", "accepted", "reason", "quantity"]
+    report = live.select(*columns).unionByName(cmds.where("reason is not null").select(
+        *columns[:4], F.lit(False).alias("accepted"), "reason", F.lit(None).cast("int").alias("quantity")))
+    last = live.groupBy("cart_id", "product_id", "_own").agg(F.max_by("_after", "seq").alias("_after"), F.first("_first").alias("_first"))
+    touched = last.where("_first is not null").select(F.col("_first.id").alias("id"))
+    kept = last.where("_after._remains").select(
+        F.coalesce(max_id(shop.cart_items) + F.col("_after._made"), F.col("_first.id")).alias("id"), "cart_id", "product_id",
+        F.col("_after.quantity").alias("quantity"))
+    return ChangeSet(report, {"cart_items": shop.cart_items.join(touched, "id", "left_anti").unionByName(kept)})
 
 
 def like_toggles(shop: Shop, reqs: DataFrame | None = None) -> DataFrame:

@@ -122,7 +122,7 @@ def checkout_orders(shop: Shop) -> ChangeSet:
 
     Items are exploded and checked against the products table, reduced to one
     verdict per checkout, and the three appended tables are derived from the
-    same accepted set.
+    same accepted set. An item without a product is one of an unknown product.
     """
     reqs = checkout_requests(shop)
     items = (reqs.where(F.col("has_items")).select("seq", F.posexplode("_items").alias("position", "_it"))
@@ -135,7 +135,7 @@ def checkout_orders(shop: Shop) -> ChangeSet:
                   .groupBy("seq").agg(
                       F.count(F.lit(1)).alias("_n"),
                       F.max(F.when(F.col("quantity").isNull() | F.col("price").isNull(), 1).otherwise(0)).alias("_lacks"),
-                      F.max(F.when(F.col("product_id").isNotNull() & F.col("_pid").isNull(), 1).otherwise(0)).alias("_unknown")))
+                      F.max(F.when(F.col("_pid").isNull(), 1).otherwise(0)).alias("_unknown")))
     users = shop.accounts.select(F.col("id").alias("_uid")).distinct()
     addrs = shop.addresses.select(F.col("id").alias("_aid")).distinct()
     out = (reqs.join(item_flags, "seq", "left")
@@ -171,11 +171,9 @@ def checkout_orders(shop: Shop) -> ChangeSet:
         F.lit(None).cast("string").alias("payment_details"), F.lit("upi").alias("payment_mode"),
         F.lit(None).cast("string").alias("payment_response"))
     report = report.select("seq", "user_id", "accepted", "reason", "line_count", "payment_status")
-    return ChangeSet(report,
-                     {"order_headers": shop.order_headers.unionByName(orders),
-                      "order_lines": shop.order_lines.unionByName(lines),
-                      "payments": shop.payments.unionByName(payments)},
-                     {"new_orders": new_orders.select("seq", "id", "user_id")})
+    return ChangeSet(report, extra={"new_orders": new_orders.select("seq", "id", "user_id")},
+                     added={"order_headers": (shop.order_headers, orders), "order_lines": (shop.order_lines, lines),
+                            "payments": (shop.payments, payments)})
 
 
 def hmac_sha256_hex(message: Column, key: str) -> Column:
@@ -228,7 +226,7 @@ def verify_payments(shop: Shop, key: str = "demo-shop-gateway-key") -> ChangeSet
         F.lit(None).cast("string").alias("payment_details"), F.lit("upi").alias("payment_mode"),
         F.lit(None).cast("string").alias("payment_response"))
     report = report.select("seq", "order_id", "valid", "accepted", "reason", "is_paid")
-    return ChangeSet(report, {"payments": shop.payments.unionByName(pays)})
+    return ChangeSet(report, added={"payments": (shop.payments, pays)})
 
 
 GATEWAY_ROUTES = ["POST /orders/phonepe/webhook", "POST /api/status/:txnId"]
@@ -238,8 +236,8 @@ def gateway_updates(shop: Shop) -> DataFrame:
     reqs = distinct_requests(shop.api_requests, GATEWAY_ROUTES)
     v = F.col("v")
     webhook = F.col("route") == "POST /orders/phonepe/webhook"
-    return reqs.where(~F.col("malformed")).select(
-        "seq", "ts", F.when(webhook, "webhook").otherwise("poll").alias("origin"),
+    return reqs.select(
+        "seq", "ts", "malformed", F.when(webhook, "webhook").otherwise("poll").alias("origin"),
         F.when(webhook, jb.get(v, "orderId", "string")).otherwise(paths.segment_after("path", "/api/status/"))
         .alias("reference"),
         F.lower(jb.get(v, "status", "string")).alias("status"))
@@ -253,9 +251,9 @@ def apply_gateway_status(shop: Shop, updates: DataFrame | None = None) -> Change
     unchanged; the state machine is bypassed. ``max_by`` per entity is
     combined map-side. Malformed requests are the side output ``rejected_updates``.
     """
-    upd = updates if updates is not None else gateway_updates(shop)
-    rejected = distinct_requests(shop.api_requests, GATEWAY_ROUTES).where("malformed").select(
-        "seq", F.lit("malformed").alias("reason"))
+    both = updates if updates is not None else gateway_updates(shop)
+    rejected = both.where("malformed").select("seq", F.lit("malformed").alias("reason"))
+    upd = both.where("not malformed")
     heads = shop.order_headers.where(F.col("phonepe_order_id").isNotNull()).select(
         F.col("id"), F.col("phonepe_order_id").alias("reference"))
     pays = shop.payments.where(F.col("transaction_id").isNotNull()).select(

@@ -94,8 +94,10 @@ def apply_steps(shop: Shop, target: str, steps: list[tuple[str, Callable[[Shop],
         for table, df in changes.tables.items():
             path = os.path.join(step_dir, table)
             schema = tables.get(table, df.schema)
-            df.select(*schema.fieldNames()).write.mode("overwrite").parquet(path)
-            replaced[table] = spark.read.schema(schema).parquet(path)
+            old, written = changes.added.get(table, (None, df))
+            written.select(*schema.fieldNames()).write.mode("overwrite").parquet(path)
+            read = spark.read.schema(schema).parquet(path)
+            replaced[table] = read if old is None else old.unionByName(read)
         report = changes.report
         if "accepted" in report.columns:
             rejected = report.where(~F.col("accepted")).select("seq", "reason")

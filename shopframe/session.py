@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "shopframe") -> SparkSession:
@@ -35,6 +36,12 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """A JSON object may repeat a key, and the last value counts; without this setting Spark wouldn't parse it."""
+    if spark.conf.get(REPEATED_KEYS) != "true":
+        spark.conf.set(REPEATED_KEYS, "true")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 

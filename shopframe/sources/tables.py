@@ -30,10 +30,11 @@ class Shop:
     """
 
     def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
-        from shopframe.session import ensure_checkpoint_dir
+        from shopframe.session import accept_repeated_keys, ensure_checkpoint_dir
 
         # Jobs checkpoint intermediate results in the session's shared folder.
         ensure_checkpoint_dir(spark)
+        accept_repeated_keys(spark)
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = dict(overrides or {})
@@ -49,6 +50,18 @@ class Shop:
         merged.update(tables)
         return Shop(self.spark, self.root, merged)
 
+    def after(self, target: str) -> "Shop":
+        """The snapshot that a change job's written result leads to: tables it replaced, and new rows it added."""
+        tables = {}
+        for name, schema in schemas.ALL_TABLES.items():
+            replaced = read_if_present(self.spark, os.path.join(target, "tables", name), schema)
+            new = read_if_present(self.spark, os.path.join(target, "added", name), schema)
+            if replaced is not None:
+                tables[name] = replaced
+            elif new is not None:
+                tables[name] = self.table(name).unionByName(new)
+        return self.with_tables(**tables)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.ALL_TABLES:
             raise AttributeError(name)

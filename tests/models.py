@@ -272,8 +272,7 @@ def checkout_orders(root):
             out.append((r["seq"], uid, False, "invalid", 0, None)); continue
         aid = as_int(o.get("address_id"))
         if (uid not in users or (aid is not None and aid not in addrs)
-                or any(as_int(i.get("product_id")) is not None and as_int(i.get("product_id")) not in prods
-                       for i in items)):
+                or any(as_int(i.get("product_id")) not in prods for i in items)):
             out.append((r["seq"], uid, False, "unknown_ref", 0, None)); continue
         out.append((r["seq"], uid, True, None, len(items), "initiated" if pm == "phonepe" else "pending"))
     return out
@@ -512,9 +511,10 @@ def replay_cart(root):
     by_id = {}
     for i in sorted(table(root, "cart_items"), key=lambda i: i["id"]):
         k = (i["cart_id"], i["product_id"])
-        if k not in lines:
-            lines[k] = {"id": i["id"], "qty": i["quantity"]}
-            by_id[i["id"]] = k
+        if k in lines or i["product_id"] is None:  # such a line can only be removed
+            k = (*k, i["id"])
+        lines[k] = {"id": i["id"], "qty": i["quantity"]}
+        by_id[i["id"]] = k
     routes = {"POST /cart/items": "add", "PUT /cart/items": "set", "DELETE /cart/items": "remove"}
     out = []
     for r in requests(root, set(routes)):
@@ -523,7 +523,7 @@ def replay_cart(root):
         if op == "remove":
             item = query_id(r["path"])
             key = by_id.get(item)
-            cart, prod = key if key else (None, None)
+            cart, prod = key[:2] if key else (None, None)
             if r["malformed"]:
                 out.append((r["seq"], op, cart, prod, False, "malformed", None)); continue
             if key is None or key not in lines or lines[key]["id"] != item:
@@ -540,7 +540,7 @@ def replay_cart(root):
             out.append((r["seq"], op, None, prod, False, "no_cart", None)); continue
         key = (cart, prod)
         if op == "add":
-            if key in lines:
+            if key in lines and prod is not None:
                 q0 = lines[key]["qty"]
                 lines[key]["qty"] = None if q0 is None else q0 + 1
                 out.append((r["seq"], op, cart, prod, True, None, lines[key]["qty"]))

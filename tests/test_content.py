@@ -131,3 +131,19 @@ def test_wishlist_and_listing_changes(spark, folder):
     assert _report(content.delete_wishlist_entries(shop), "reason") == [(None,), ("not_found",)]
     assert _report(content.create_job_listings(shop), "reason") == [(None,), (None,), (None,), ("exists",)]
     assert _report(content.delete_job_listings(shop), "reason") == [(None,)]
+
+
+def test_edits_need_a_text(spark, tmp_path):
+    shop = make_shop(spark, str(tmp_path), blog_comments=[{"id": 4, "blog_id": 1, "user_id": 2, "comment": "old"}], api_requests=[
+        request("PATCH /comment/:id", "/comment/4", body, actor_id=2) for body in ({"comment": None}, {}, {"comment": ""})])
+    changes = content.moderate_comments(shop)
+    assert [r["reason"] for r in changes.report.orderBy("seq").collect()] == ["invalid", "invalid", None]
+
+
+def test_replaced_images_are_listed(spark, tmp_path):
+    files = {"files": [{"originalname": "a.png", "mimetype": "image/png"}]}
+    shop = make_shop(spark, str(tmp_path), blogs=[{"id": 1, "category": "News", "image_url": "/uploads/old.png"}, {"id": 2, "category": "News"}],
+                     api_requests=[request("PUT /blogs/image/:blog_id", f"/blogs/image/{i}", files, seq=s) for s, i in ((5, 1), (6, 1), (7, 2))])
+    changes = content.blog_media_upload(shop)
+    first = changes.report.where("seq = 5").first()["image_url"]
+    assert sorted((r["blog_id"], r["image_url"]) for r in changes.extra["stale_files"].collect()) == sorted([(1, "/uploads/old.png"), (1, first)])

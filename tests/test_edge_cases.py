@@ -238,3 +238,50 @@ def test_checkout_all_or_nothing(spark, folder):
     order = changes.tables["order_headers"].first()
     pay = changes.tables["payments"].first()
     assert order["phonepe_order_id"].startswith("TXN_") and pay["transaction_id"] == order["phonepe_order_id"]
+
+
+def test_cart_lines_without_a_product_can_be_removed(spark, folder):
+    """As can a line that repeats a cart's product; the first such line is the one that add and set mean."""
+    drop = lambda i: request("DELETE /cart/items", f"/cart/items?id={i}")
+    body = {"user_id": 1, "product_id": 9}
+    shop = make_shop(spark, folder, accounts=[{"id": 1}], carts=[{"id": 50, "user_id": 1}], products=[{"id": 9}],
+                     cart_items=[{"id": 7, "cart_id": 50, "product_id": None, "quantity": 1},
+                                 {"id": 8, "cart_id": 50, "product_id": 9, "quantity": 2},
+                                 {"id": 10, "cart_id": 50, "product_id": 9, "quantity": 4}],
+                     api_requests=[drop(7), drop(7), drop(10), request("POST /cart/items", "/cart/items", body), drop(8), drop(8),
+                                   request("PUT /cart/items", "/cart/items", {"user_id": 1, "quantity": 3}),
+                                   request("POST /cart/items", "/cart/items", {**body, "quantity": 6}), drop(8),
+                                   request("PUT /cart/items", "/cart/items", body), request("POST /cart/items", "/cart/items", body)])
+    changes = engagement.replay_cart(shop)
+    assert [(r["reason"], r["quantity"]) for r in changes.report.orderBy("seq").collect()] == [
+        (None, None), ("not_found", None), (None, None), (None, 3), (None, None), ("not_found", None), ("not_found", None),
+        (None, 6), ("not_found", None), (None, None), (None, None)]
+    assert [(r["cart_id"], r["product_id"], r["quantity"], r["id"] > 10) for r in changes.tables["cart_items"].collect()] == [(50, 9, None, True)]
+
+
+def test_objects_may_repeat_a_key(spark, folder):
+    shop = make_shop(spark, folder, accounts=[{"id": 2}],
+                     api_requests=[request("POST /cart", "/cart", raw_body='{"user_id": 1, "user_id": 2}')])
+    assert [(r["user_id"], r["accepted"]) for r in accounts.create_carts(shop).report.collect()] == [(2, True)]
+
+
+def test_prices_are_judged_before_rounding(spark, folder):
+    """A price just below zero is refused, whether a product is updated or new."""
+    rows = [{"name": "p", "price": price, "specifications": {}} for price in (-0.001, 0.004)]
+    shop = make_shop(spark, folder, products=[{"id": 9, "name": "p"}], api_requests=[
+        *(request("PUT /product/products/:id", "/product/products/9", r) for r in rows), *(request("POST /product", "/product", r) for r in rows)])
+    for job in (merchandising.update_products, merchandising.create_products):
+        assert [r["reason"] for r in job(shop).report.orderBy("seq").collect()] == ["invalid", None]
+
+
+def test_items_without_a_product_are_of_an_unknown_one(spark, folder):
+    order = lambda item: {"user_id": 1, "total": 5, "payment_method": "cod", "items": [{"quantity": 1, "price": 5, **item}]}
+    shop = make_shop(spark, folder, accounts=[{"id": 1}], products=[{"id": 9}], order_headers=[{"id": 3, "user_id": 1}], api_requests=[
+        request("POST /orders/checkout", "/orders/checkout", order(item)) for item in ({}, {"product_id": None}, {"product_id": 9})])
+    changes = ordering.checkout_orders(shop)
+    assert [r["reason"] for r in changes.report.orderBy("seq").collect()] == ["unknown_ref", "unknown_ref", None]
+    changes.write(f"{folder}/next")
+    assert spark.read.parquet(f"{folder}/next/added/order_headers").count() == 1
+    after = shop.after(f"{folder}/next")
+    assert sorted(r["id"] for r in after.order_headers.collect()) == [3, 4]
+    assert [r["order_id"] for r in after.order_lines.collect()] == [4] and after.accounts.count() == 1

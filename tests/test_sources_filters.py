@@ -15,7 +15,7 @@ from shopframe.sources.tables import create_tables, read_table
 def test_create_tables_only_adds_missing(spark, tmp_path):
     root = str(tmp_path)
     first = create_tables(spark, root)
-    assert set(first) == set(schemas.ALL_TABLES) - {"api_requests"}
+    assert set(first) == set(schemas.ALL_TABLES) - {"api_requests", "site_requests"}
     assert create_tables(spark, root) == []
     assert read_table(spark, root, "blogs").schema == schemas.BLOGS
 
