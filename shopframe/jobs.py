@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopframe.operators.changes import ChangeSet
 from shopframe.plans import (accounts, catalog, content, customers, engagement, merchandising, ordering, orders,
-                             quality, snapshot)
+                             quality, recommending, snapshot)
 from shopframe.session import scratch_path
 from shopframe.sources import requests
 from shopframe.sources.tables import Shop, empty_table
@@ -171,6 +171,12 @@ def registered_emails(spark: SparkSession, root: str) -> DataFrame:
     return customers.registered_emails(_shop(spark, root))
 
 
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    found, error = recommending.recommend_products(_shop(spark, root))
+    error.write.parquet(os.path.join(output_folder(spark, "recommend_products"), "held_out_error"))
+    return _materialize(spark, "recommend_products", found)
+
+
 # Account change jobs
 def register_users(spark: SparkSession, root: str) -> DataFrame:
     return _apply(spark, "register_users", accounts.register_users(_shop(spark, root)))

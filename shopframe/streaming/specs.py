@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from shopframe.functions import body as jb
 from shopframe.functions import paths
+from shopframe.operators.changes import ChangeSet
 from shopframe.plans import accounts, engagement, ordering
 from shopframe.sources.requests import ingest_requests, quarantine
 from shopframe.sources.tables import Shop
-from shopframe.streaming.replay import KEY, ReplaySpec, by_columns, by_seq, fallback_key, joined_key
+from shopframe.streaming.replay import KEY, ReplaySpec, by_columns, by_seq, fallback_key, joined_key, keyed
 
 
 def _body(log: DataFrame):
@@ -79,39 +80,46 @@ def _only(routes, key_fn):
     return lambda shop, log: key_fn(shop, keep(shop, log))
 
 
-def _gateway_by_reference(shop: Shop) -> DataFrame:
-    """Gateway results keyed by the reference that drives them."""
-    report = ordering.apply_gateway_status(shop).report
+def _gateway_by_reference(shop: Shop) -> ChangeSet:
+    """Gateway changes whose report is keyed by the reference that drives them."""
+    changes = ordering.apply_gateway_status(shop)
     refs = (shop.order_headers.select(F.lit("order").alias("entity"), "id", F.col("phonepe_order_id").alias("_r"))
             .unionByName(shop.payments.select(F.lit("payment").alias("entity"), "id",
                                               F.col("transaction_id").alias("_r"))))
-    return report.join(refs, ["entity", "id"]).withColumn(KEY, F.concat(F.lit("ref:"), F.col("_r"))).drop("_r")
+    report = changes.report.join(refs, ["entity", "id"]).withColumn(KEY, F.concat(F.lit("ref:"), F.col("_r"))).drop("_r")
+    return ChangeSet(report, changes.tables, changes.extra)
 
 
 SPECS = {
     "stream_order_status": ReplaySpec(
         "stream_order_status", _only([ordering.STATUS_ROUTE], _order_key),
-        lambda shop: ordering.replay_order_status(shop).report, by_seq),
+        lambda shop: ordering.replay_order_status(shop), by_seq,
+        tables={"order_headers": keyed("order:", "id")}),
     "stream_cart": ReplaySpec(
         "stream_cart", _only(list(engagement.CART_ROUTES), _cart_key),
-        lambda shop: engagement.replay_cart(shop).report, by_seq),
+        lambda shop: engagement.replay_cart(shop), by_seq,
+        tables={"cart_items": keyed("cart:", "cart_id")}),
     "stream_likes": ReplaySpec(
         "stream_likes", _only([engagement.LIKE_ROUTE], _like_key),
-        lambda shop: engagement.replay_likes(shop).report, by_columns("user_id", "target_type", "target_id")),
+        lambda shop: engagement.replay_likes(shop), by_columns("user_id", "target_type", "target_id"),
+        tables={"likes": by_columns("user_id", "target_type", "target_id")}),
     "stream_like_counters": ReplaySpec(
         "stream_like_counters", _only([engagement.LIKE_ROUTE, engagement.BUMP_ROUTE], _target_key),
-        lambda shop: engagement.like_counters(shop).report, by_columns("target_type", "target_id")),
+        lambda shop: engagement.like_counters(shop), by_columns("target_type", "target_id"),
+        tables={"like_counters": by_columns("target_type", "target_id")}),
     "stream_gateway_status": ReplaySpec(
         "stream_gateway_status", _only(["POST /orders/phonepe/webhook", "POST /api/status/:txnId"], _reference_key),
-        _gateway_by_reference, lambda result, log: result),
+        _gateway_by_reference, lambda result, log: result,
+        tables={"order_headers": keyed("ref:", "phonepe_order_id"), "payments": keyed("ref:", "transaction_id")}),
     "stream_otp_audit": ReplaySpec(
         "stream_otp_audit", _only(["POST /login/request-otp", "POST /login/verify-otp"], _email_key),
-        lambda shop: accounts.audit_otp(shop).report, by_seq),
+        lambda shop: accounts.audit_otp(shop), by_seq,
+        tables={"accounts": keyed("email:", "email")}),
     "stream_bursts": ReplaySpec(
         "stream_bursts", _burst_key,
-        lambda shop: engagement.flag_bursts(shop), by_seq),
+        lambda shop: ChangeSet(engagement.flag_bursts(shop)), by_seq),
     "stream_ingest_requests": ReplaySpec(
         "stream_ingest_requests", _seq_key,
-        lambda shop: ingest_requests(shop.api_requests), by_seq,
+        lambda shop: ChangeSet(ingest_requests(shop.api_requests)), by_seq, alone=True,
         side=lambda shop: {"quarantine": quarantine(shop.api_requests)}),
 }
