@@ -158,16 +158,7 @@ def patch_blogs(shop: Shop) -> ChangeSet:
     exists = blogs.select(F.col("id").alias("target_id")).distinct().withColumn("_found", F.lit(True))
     reqs = settle(reqs.join(exists, "target_id", "left"))
     live = reqs.where(~F.col("malformed") & F.col("_found").isNotNull())
-    # The values a patch would leave: patched fields over the current ones.
-    # Earlier patches of the same post can change the fields a later patch
-    # keeps; the clash test uses the snapshot values for kept fields.
-    base = blogs.select(F.col("id").alias("target_id"), *[F.col(c).alias("_old_" + c) for c in ("title", "category", "author", "url_reference")])
-    resulting = live.join(base, "target_id", "left").select(
-        "seq", "target_id",
-        *[F.coalesce(F.col(c), F.col("_old_" + c)).alias(c) for c in ("title", "category", "author", "url_reference")])
-    resulting = resulting.withColumn("_tca", _joint_key("title", "category", "author"))
-    snap = blogs.select("id", "url_reference", _joint_key("title", "category", "author").alias("_tca"))
-    clashes = acceptance.clashing_updates(snap, resulting, resulting, [["url_reference"], ["_tca"]])
+    clashes = acceptance.clashing_updates(blogs, live, live, [["url_reference"], ["title", "category", "author"]], keeps_nulls=True)
     out = reqs.join(clashes.withColumn("_clash", F.lit(True)), "seq", "left")
     reason = first_reason((F.col("malformed"), "malformed"), (F.col("_found").isNull(), "not_found"),
                           (F.col("_clash").isNotNull(), "exists"))

@@ -5,6 +5,7 @@ import datetime as dt
 
 import pytest
 
+from shopframe.operators import acceptance
 from shopframe.plans import content
 from tests.builders import T0, make_shop, request
 
@@ -147,3 +148,22 @@ def test_replaced_images_are_listed(spark, tmp_path):
     changes = content.blog_media_upload(shop)
     first = changes.report.where("seq = 5").first()["image_url"]
     assert sorted((r["blog_id"], r["image_url"]) for r in changes.extra["stale_files"].collect()) == sorted([(1, "/uploads/old.png"), (1, first)])
+
+
+def test_patches_meet_what_earlier_patches_left(spark, tmp_path):
+    """A patch that keeps a field keeps what the post has by then; a patch that makes two posts equal is refused."""
+    posts = [{"id": 1, "title": "a", "category": "c", "author": "x"}, {"id": 2, "title": "b", "category": "c", "author": "y"}]
+    patch = lambda i, **body: request("PATCH /blogs/blogs/:id", f"/blogs/blogs/{i}", body)
+    shop = make_shop(spark, str(tmp_path), blogs=posts, api_requests=[
+        patch(2, author="x"), patch(2, blogTitle="a"), patch(1, blogTitle="z"), patch(2, blogTitle="a"), patch(1, blogTitle="a"), patch(1, author=None)])
+    changes = content.patch_blogs(shop)
+    assert [r["reason"] for r in changes.report.orderBy("seq").collect()] == [None, "exists", None, None, "exists", None]
+    assert sorted((r["id"], r["title"], r["author"]) for r in changes.tables["blogs"].collect()) == [(1, "z", "x"), (2, "a", "x")]
+
+
+def test_many_edits_that_keep_a_name(spark):
+    """Thousands of edits of one row meet thousands of edits of another without being paired."""
+    rows = spark.range(20_000).selectExpr("id + 1 as seq", "1 + id % 2 as target_id", "concat('n', id % 2) as name")
+    snapshot = spark.createDataFrame([(1, "n0"), (2, "n1"), (3, "n2")], "id bigint, name string")
+    wanted = rows.unionByName(spark.createDataFrame([(30_000, 3, "n1")], "seq bigint, target_id bigint, name string"))
+    assert [r["seq"] for r in acceptance.clashing_updates(snapshot, wanted, wanted, [["name"]]).collect()] == [30_000]
