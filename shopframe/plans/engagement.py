@@ -4,8 +4,8 @@ like toggles and counters, and request bursts per client."""
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe import schemas
@@ -202,62 +202,100 @@ def like_counters(shop: Shop) -> ChangeSet:
                          "seq", F.lit("malformed").alias("reason"))})
 
 
-_BURST_SCHEMA = "seq long, key string, window_start timestamp_ntz, rank int"
-
-
-def burst_keys(shop: Shop) -> DataFrame:
-    reqs = distinct_requests(shop.api_requests, None, columns=("seq", "ts", "ip", "body"))
-    email = jb.get(F.col("v"), "email", "string")
-    usable = (~F.col("malformed") & F.col("body").isNotNull()
-              & F.coalesce(jb.field_kind(F.col("v"), "email") == "STRING", F.lit(False)) & (email != ""))
-    return reqs.select("seq", "ts", F.when(usable, email).otherwise(F.col("ip")).alias("key"))
-
-
-def flag_bursts(shop: Shop, limit: int = 10, window_seconds: int = 60, keyed: DataFrame | None = None) -> DataFrame:
+#: Microseconds of a client's unbroken traffic that one task counts.
+BURST_PART = 3_600_000_000
+
+
+def client_key() -> Column:
+    """Who sent a request of the log: the email of a JSON object body if it is a non-empty string, else the ip."""
+    v = jb.whole_document("body")
+    email = jb.get(v, "email", "string")
+    usable = jb.is_object(v) & F.coalesce(jb.field_kind(v, "email") == "STRING", F.lit(False)) & (email != "")
+    return F.when(usable, email).otherwise(F.col("ip"))
+
+
+def _windows(ts: np.ndarray, first: int, window: int) -> np.ndarray:
+    """Where windows start among sorted times, if one starts at ``first``."""
+    starts = []
+    while first < len(ts):
+        starts.append(first)
+        first = int(np.searchsorted(ts, ts[first] + window))
+    return np.array(starts, np.int64)
+
+
+def _last_windows(part: pa.Table, window: int) -> pa.Table:
+    """For a part of a client's traffic: each request at which the first window of the part may start, by its time, with
+    the start of the window that is then open at the end and its requests so far."""
+    ts = np.sort(part["ts_us"].to_numpy())
+    at = np.flatnonzero(ts < ts[0] + window)
+    last, after = at, np.searchsorted(ts, ts[at] + window)
+    while (after < len(ts)).any():  # all possible windows move on together
+        last = np.where(after < len(ts), np.minimum(after, len(ts) - 1), last)
+        after = np.searchsorted(ts, ts[last] + window)
+    return pa.table({**{c: part[c].slice(0, 1) for c in ("key", "segment", "part")}, "n": pa.array([len(ts)]), "first": pa.array([ts[at]]),
+                     "start": pa.array([ts[last]]), "counted": pa.array([len(ts) - last])})
+
+
+def _open_windows(parts: pa.Table, window: int) -> pa.Table:
+    """Follow the open window from part to part: its start, and its requests before the part."""
+    parts = parts.sort_by("part")
+    open_at, counted, found = None, 0, []
+    for n, first, starts, counts in zip(*(parts[c].to_pylist() for c in ("n", "first", "start", "counted"))):
+        found.append((open_at, counted))
+        i = 0 if open_at is None else int(np.searchsorted(first, open_at + window))
+        if i < len(first):
+            open_at, counted = starts[i], counts[i]
+        else:
+            counted += n
+    return pa.table({**{c: parts[c] for c in ("key", "segment", "part")},
+                     "start": pa.array([f[0] for f in found], pa.int64()), "counted": pa.array([f[1] for f in found], pa.int64())})
+
+
+def _flagged(part: pa.Table, window: int, limit: int) -> pa.Table:
+    """The requests of a part beyond the limit, given the window that is open when it begins."""
+    part = part.sort_by([("ts_us", "ascending"), ("seq", "ascending")])
+    ts, (open_at, counted) = part["ts_us"].to_numpy(), (part[c][0].as_py() for c in ("start", "counted"))
+    goes_on = 0 if open_at is None else int(np.searchsorted(ts, open_at + window))
+    starts = _windows(ts, goes_on, window)
+    lengths = np.diff(np.append(starts, len(ts)))
+    rank = np.concatenate([(counted or 0) + np.arange(1, goes_on + 1), np.arange(goes_on, len(ts)) - np.repeat(starts, lengths) + 1])
+    start = np.concatenate([np.full(goes_on, open_at or 0), np.repeat(ts[starts], lengths)])
+    over = np.flatnonzero(rank > limit)
+    rows = part.take(pa.array(over))
+    return pa.table({"seq": rows["seq"], "key": rows["key"], "window_start": pa.array(start[over].astype(np.int64)).cast(pa.timestamp("us")),
+                     "rank": pa.array(rank[over], pa.int32())})
+
+
+def flag_bursts(shop: Shop, limit: int = 10, window_seconds: int = 60) -> DataFrame:
     """Requests beyond ``limit`` in a client's window of ``window_seconds``.
 
     A window opens at a client's first request and at the first request at
     or after the previous window's end. A gap of at least one window between
     two consecutive requests always starts a new window, so each client's log
-    is cut at such gaps (the previous request time is a parallel running max)
-    and the windows of each segment are assigned in a grouped pandas step.
+    is cut at such gaps (the previous request time is a parallel running max).
+
+    Traffic without such gaps is cut by the hour. Which window is open when an hour begins depends on the hours before,
+    but only through its start. So each hour first lists, for every start that its first window may have, which window
+    is open at its end; these short lists are followed from hour to hour; then all hours are counted side by side.
     """
-    reqs = keyed if keyed is not None else burst_keys(shop)
-    window_us = window_seconds * 1_000_000
+    window = window_seconds * 1_000_000
+    reqs = shop.api_requests.select("seq", "ts", client_key().alias("key")).distinct()
     reqs = reqs.withColumn("ts_us", F.unix_micros(F.col("ts").cast("timestamp")))
     prev = scan.running(reqs, ["key"], ["ts_us", "seq"], scan.hour_chunk("ts"),
                         [scan.Running("_prev", "max", F.col("ts_us"), inclusive=False)])
-    opens = F.when(F.col("_prev").isNull() | (F.col("ts_us") >= F.col("_prev") + window_us), F.col("seq"))
-    seg = scan.running(prev.withColumn("_open_seq", opens).withColumn("_open_ts", F.when(opens.isNotNull(), F.col("ts_us"))),
-                       ["key"], ["ts_us", "seq"], scan.hour_chunk("ts"),
-                       [scan.Running("_segment", "max", F.struct(F.col("_open_ts"), F.col("_open_seq")))])
-    seg = seg.select("seq", "key", "ts_us", F.col("_segment._open_seq").alias("segment"))
+    opens = F.when(F.col("_prev").isNull() | (F.col("ts_us") >= F.col("_prev") + window), F.col("ts_us"))
+    seg = scan.running(prev.withColumn("_opens", opens), ["key"], ["ts_us", "seq"], scan.hour_chunk("ts"),
+                       [scan.Running("segment", "max", F.col("_opens"))])
+    seg = seg.select("seq", "key", "ts_us", "segment", F.floor(F.col("ts_us") / max(window, BURST_PART)).alias("part"))
     # A segment of at most ``limit`` requests cannot hold a flagged request.
-    busy = seg.groupBy("key", "segment").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
-    seg = seg.join(busy.select("key", "segment"), ["key", "segment"], "left_semi")
-
-    def windows_in_segment(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Defined here so it is shipped to the Python workers by value.
-        pdf = pdf.sort_values(["ts_us", "seq"])
-        ts = pdf["ts_us"].to_numpy()
-        n = len(ts)
-        starts = np.zeros(n, dtype=np.int64)
-        rank = np.zeros(n, dtype=np.int64)
-        i = 0
-        while i < n:
-            j = int(np.searchsorted(ts, ts[i] + window_us, side="left"))
-            starts[i:j] = ts[i]
-            rank[i:j] = np.arange(1, j - i + 1)
-            i = j
-        flagged = rank > limit
-        return pd.DataFrame({
-            "seq": pdf["seq"].to_numpy()[flagged],
-            "key": pdf["key"].to_numpy()[flagged],
-            "window_start": pd.to_datetime(starts[flagged], unit="us"),
-            "rank": rank[flagged].astype("int32"),
-        })
-
-    return seg.groupBy("key", "segment").applyInPandas(windows_in_segment, _BURST_SCHEMA)
+    sizes = seg.groupBy("key", "segment").agg(F.count("*").alias("_n"), (F.min("part") < F.max("part")).alias("_long"))
+    seg = settle(seg.join(sizes.where(F.col("_n") > limit), ["key", "segment"]))
+    names = "key string, segment bigint, part bigint"
+    lists = seg.where("_long").groupBy("key", "segment", "part").applyInArrow(
+        lambda part: _last_windows(part, window), f"{names}, n bigint, first array<bigint>, start array<bigint>, counted array<bigint>")
+    known = lists.groupBy("key", "segment").applyInArrow(lambda parts: _open_windows(parts, window), f"{names}, start bigint, counted bigint")
+    return (seg.select("seq", "key", "ts_us", "segment", "part").join(known, ["key", "segment", "part"], "left").groupBy("key", "segment", "part")
+            .applyInArrow(lambda part: _flagged(part, window, limit), "seq bigint, key string, window_start timestamp_ntz, rank int"))
 
 
 def client_visits(shop: Shop, pause_minutes: int = 30) -> DataFrame:

@@ -58,11 +58,7 @@ def _email_key(shop: Shop, log: DataFrame) -> DataFrame:
 
 
 def _burst_key(shop: Shop, log: DataFrame) -> DataFrame:
-    v = _body(log)
-    email = jb.get(v, "email", "string")
-    usable = (jb.body_is_object("body") & F.coalesce(jb.field_kind(v, "email") == "STRING", F.lit(False))
-              & (email != ""))
-    return log.withColumn(KEY, F.when(usable, email).otherwise(F.col("ip")))
+    return log.withColumn(KEY, engagement.client_key())
 
 
 def _seq_key(shop: Shop, log: DataFrame) -> DataFrame:

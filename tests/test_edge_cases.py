@@ -1,6 +1,7 @@
 """Edge cases of the reads and change jobs on small snapshots built here."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -285,3 +286,23 @@ def test_items_without_a_product_are_of_an_unknown_one(spark, folder):
     after = shop.after(f"{folder}/next")
     assert sorted(r["id"] for r in after.order_headers.collect()) == [3, 4]
     assert [r["order_id"] for r in after.order_lines.collect()] == [4] and after.accounts.count() == 1
+
+
+def test_bursts_of_a_client_that_never_pauses(spark, folder, monkeypatch):
+    """Windows go on from one part of the traffic to the next, whatever the parts; other clients don't matter."""
+    rng = random.Random(1)
+    at, rows = 0.0, []
+    for i in range(1500):
+        at += rng.choice([0, 0.4, 3, 59.9]) if i % 400 else 200
+        rows.append((i, at))
+    shop = make_shop(spark, folder, api_requests=[request("GET /product/products", "/", seconds=t, seq=i, ip=f"10.0.0.{i % 7 == 0:d}") for i, t in rows])
+    expected, windows = set(), {}
+    for i, t in rows:
+        start, n = windows.get(i % 7 == 0, (None, 0))
+        start, n = (t, 1) if start is None or round(t - start, 6) >= 60 else (start, n + 1)
+        windows[i % 7 == 0] = start, n
+        if n > 10:
+            expected.add((i, T0 + dt.timedelta(seconds=start), n))
+    for size in (60_000_000, 3_600_000_000):
+        monkeypatch.setattr(engagement, "BURST_PART", size)
+        assert {(r["seq"], r["window_start"], r["rank"]) for r in engagement.flag_bursts(shop).collect()} == expected
