@@ -33,6 +33,8 @@ def _check_constraints(table: str) -> list[tuple[str, Column]]:
                      ("payment_mode", c("payment_mode").isin(*schemas.PAYMENT_MODES))],
         "reviews": [("rating", (c("rating") >= 0) & (c("rating") <= 5))],
     }.get(table, [])
+
+
 UNIQUE = {
     "accounts": [("email",), ("phone",)],
     "categories": [("name",)],
@@ -74,34 +76,42 @@ def _row_rules(table: str) -> list[tuple[str, Column]]:
     return rules
 
 
+def _claims(table: str) -> list[Column]:
+    """What a row says about keys that several rows share: that a unique value is its own, that an id exists, or that it
+    needs one. ``shared`` names the set of keys; ``rule`` is what the row breaks if its claim fails."""
+    claim = lambda shared, key, rule, kind: F.struct(F.lit(shared).alias("shared"), key.cast("string").alias("key"),
+                                                     F.lit(rule).cast("string").alias("rule"), F.lit(kind).alias("kind"))
+    claims = [claim(table, F.col("id"), None, "exists")] if table in FOREIGN_KEYS.values() else []
+    for cols in UNIQUE.get(table, ()):
+        complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        key = F.col(cols[0]) if len(cols) == 1 else F.to_json(F.array(*[F.col(c).cast("string") for c in cols]))
+        rule = "unique:" + ",".join(cols)
+        claims.append(claim(f"{table} {rule}", F.when(complete, key), rule, "own"))
+    return claims + [claim(parent, F.col(col), f"fk:{col}", "needed") for (child, col), parent in FOREIGN_KEYS.items() if child == table]
+
+
 def validate_tables(shop: Shop) -> DataFrame:
     """One row per violation: table_name, row_id, rule ('kind:columns').
 
-    Row-local rules are one pass per table producing an array of failed
-    rules; unique rules count each key (map-side combined) and mark every
-    row of a repeated key; foreign keys are anti-joins against the parent ids.
+    All unique and foreign-key rules share one table of keys, counted in one aggregation that is combined before the
+    shuffle, so a popular key is cheap. Only the keys that break a rule go back to the rows, which are read a second time
+    and judged by their own values in the same pass.
     """
-    parts: list[DataFrame] = []
+    claims, rows = [], []
     for table in schemas.SNAPSHOT_TABLES:
-        df = shop.table(table)
-        rules = _row_rules(table)
-        if rules:
-            failed = F.filter(F.array(*[F.when(bad, F.lit(name)) for name, bad in rules]), lambda x: x.isNotNull())
-            parts.append(df.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
-                                   F.explode(failed).alias("rule")))
-        for cols in UNIQUE.get(table, ()):
-            cols = list(cols)
-            keyed = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-            repeated = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-            parts.append(keyed.join(repeated, cols, "left_semi").select(
-                F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
-                F.lit("unique:" + ",".join(cols)).alias("rule")))
-    for (table, col), parent in FOREIGN_KEYS.items():
-        child = shop.table(table).where(F.col(col).isNotNull())
-        ids = shop.table(parent).select(F.col("id").alias(col)).distinct()
-        parts.append(child.join(ids, col, "left_anti").select(
-            F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.lit(f"fk:{col}").alias("rule")))
-    return reduce(DataFrame.unionByName, parts)
+        df, shared = shop.table(table), F.array(*_claims(table))
+        broken = [F.struct(F.lit(None).cast("string").alias("shared"), F.lit(None).cast("string").alias("key"), F.lit(rule).alias("rule"),
+                           F.when(bad, "broken").otherwise("exists").alias("kind")) for rule, bad in _row_rules(table)]
+        claims.append(df.select(F.explode(shared).alias("c")).select("c.*"))
+        rows.append(df.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.explode(F.filter(
+            F.concat(shared, F.array(*broken)) if broken else shared, lambda c: c["kind"] != "exists")).alias("c")).select(
+            "table_name", "row_id", "c.*"))
+    count = lambda kind: F.count_if(F.col("kind") == kind)
+    failed = (reduce(DataFrame.unionByName, claims).where("key is not null").groupBy("shared", "key")
+              .agg(count("own").alias("own"), count("needed").alias("needed"), count("exists").alias("exists"))
+              .where("own > 1 or (needed > 0 and exists = 0)").select("shared", "key", F.lit(True).alias("failed")))
+    return (reduce(DataFrame.unionByName, rows).join(failed, ["shared", "key"], "left")
+            .where((F.col("kind") == "broken") | F.col("failed")).select("table_name", "row_id", "rule"))
 
 
 def violation_counts(violations: DataFrame) -> DataFrame:
