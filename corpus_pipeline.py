@@ -22,12 +22,16 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of the smallest id from each group of near-duplicates. Rows that repeat an id count as one
-    document; documents without an id all stay."""
+    """Keep the document of the smallest id from each group of near-duplicates. Rows that repeat an id and a text count
+    as one document. Different texts under one id can't be told apart by it, so each of them stays; so do documents
+    without an id."""
     groups = simhash.near_duplicates(docs, words=4, distance=4)
     leaders = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    mark = F.xxhash64("text")
+    shared = docs.groupBy("doc_id").agg(F.min(mark).alias("low"), F.max(mark).alias("high")).where("low <> high").select("doc_id")
+    kept = docs.join(leaders.join(shared, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    unclear = docs.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(unclear).unionByName(docs.where("doc_id is null"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
