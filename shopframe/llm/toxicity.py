@@ -117,7 +117,7 @@ class ToxicTagger:
             scale = 0.99 * scale + 0.01 * slope ** 2
             values += 0.3 * (momentum / (1 - 0.9 ** step)) / (np.sqrt(scale / (1 - 0.99 ** step)) + 1e-8)
         self.bias, self.steps = float(values[len(names)]), np.exp(values[-4:]).reshape(2, 2)
-        self.words = {w: float(v) for w, v in zip(names, values) if v > 0.5}
+        self.words = {w: float(v) for w, v in zip(names, values) if v}
 
     def tag(self, texts: list[str]) -> list[tuple[float, list[dict]]]:
         """Score and toxic spans of each text."""
@@ -198,7 +198,8 @@ def _chains(words: list[str], toxic: set[str]) -> list[list[str]]:
 
 def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, learn: Column, each: int = 1500) -> ToxicTagger:
     """Train from texts whose ``label`` is 0 or 1 and where ``learn`` holds; at most about ``each`` whole texts of
-    either label, distinct ones, are brought to the driver."""
+    either label, distinct ones, are brought to the driver. The tagger
+    learns from all of the clean ones and from the surroundings of toxic words in the others."""
     known = labels.where(learn & F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).alias("label"))
     picked = labelled_sample(known, "key", "label", each)
     rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(picked), "key")
@@ -208,7 +209,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, l
     if words := toxic_words(tokens, rows["label"].tolist()):
         clean = [t for t, label in zip(tokens, rows["label"]) if t and not label]
         stretches = [c for t, label in zip(tokens, rows["label"]) if t and label for c in _chains(t, words)]
-        tagger.fit(stretches + clean[::5], words)
+        tagger.fit(stretches + clean, words)
     return tagger
 
 

@@ -195,6 +195,25 @@ def test_neighbours_in_a_tree_of_two_parts(spark):
     assert len(found) == 250 and hits >= 0.9 * 250
 
 
+def test_benchmarks_of_several_parts(spark, monkeypatch):
+    """What is found doesn't depend on how many automata the patterns fill."""
+    rng = random.Random(8)
+    some = lambda n: " ".join(rng.choice(["Ab", "é", "c", "d1", "ef"]) for _ in range(n))
+    items = spark.createDataFrame([(i, some(rng.randrange(1, 9))) for i in range(12)] + [(20, None)], "item_id int, text string")
+    texts = docs(spark, [*(some(40) for _ in range(20)), *ODD])
+    whole = decontaminate.find_benchmark_passages(texts, items, window=4).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontaminate, "MOST_BYTES", 120)
+    assert len(list(decontaminate._patterns(items, "item_id", "text", 4))) > 2
+    assert decontaminate.find_benchmark_passages(texts, items, window=4).orderBy("doc_id").collect() == whole
+    assert any(r["n_hit"] for r in whole)
+
+
+def test_texts_that_share_an_id_are_not_lost(spark):
+    rows = [(3, "b b b b"), (5, "b b b b"), (5, "some other text of its own"), (3, "b b b b"), (7, "b b b b"), (None, "x")]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(tuple(r) for r in kept.collect() if r["doc_id"]) == [(3, "b b b b"), (5, "b b b b"), (5, "some other text of its own")]
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     folder = os.path.join(data_root, "odd")
     table = spark.read.parquet(f"{folder}/documents.parquet").withColumn("n_hit", F.lit("own"))
