@@ -81,7 +81,7 @@ def resample(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit(""))), 256)
     chance = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
     weighed = add_columns(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", "binary",
-                          "n_words bigint, n_features bigint, weight bigint", weigh).withColumnRenamed("key", key)
+                          "n_words bigint, n_features bigint, weight bigint", weigh).drop("text").withColumnRenamed("key", key)
     scored = settled(weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(chance)))))
     fit = scored.where(F.col("n_words") >= least_words)
     order = [F.desc("score"), F.asc_nulls_first(key)]
