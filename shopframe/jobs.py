@@ -171,6 +171,10 @@ def registered_emails(spark: SparkSession, root: str) -> DataFrame:
     return customers.registered_emails(_shop(spark, root))
 
 
+def buyer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return orders.buyer_cohorts(_shop(spark, root))
+
+
 def recommend_products(spark: SparkSession, root: str) -> DataFrame:
     found, error = recommending.recommend_products(_shop(spark, root))
     error.write.parquet(os.path.join(output_folder(spark, "recommend_products"), "held_out_error"))

@@ -358,3 +358,36 @@ SELECT t.a AS product_a, t.b AS product_b, t.n AS baskets_together, na.n AS bask
        CAST(t.n AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (CAST(na.n AS DOUBLE) * nb.n) AS lift
 FROM t JOIN n na ON na.product_id = t.a JOIN n nb ON nb.product_id = t.b
 """
+
+
+def buyer_cohorts(shop: Shop) -> DataFrame:
+    """For the buyers of each first month, how many order again in later months, how often, and what they spend.
+
+    An order counts if it has a buyer and a date. Every month up to the latest order has a row, also without orders.
+    Orders are first added up per buyer and month, so a buyer's whole history is a few rows.
+    """
+    month = F.trunc("created_at", "month")
+    counted = (shop.order_headers.where("user_id is not null and created_at is not null").groupBy("user_id", month.alias("month"))
+               .agg(F.count("*").alias("orders"), F.sum("total").alias("revenue")))
+    counted = counted.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    months = counted.groupBy("cohort", "month").agg(F.count("*").alias("buyers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    last = shop.order_headers.where("user_id is not null").select(F.trunc(F.max("created_at"), "month")).scalar()
+    every = months.where("cohort = month").select("cohort", F.col("buyers").alias("cohort_size"), F.posexplode(
+        F.sequence("cohort", last, F.expr("interval 1 month"))).alias("months_later", "month"))
+    none = lambda column, kind: F.coalesce(column, F.lit(0)).cast(kind).alias(column)
+    return every.join(months, ["cohort", "month"], "left").select(
+        "cohort", "months_later", "cohort_size", none("buyers", "bigint"), none("orders", "bigint"), none("revenue", "decimal(20,2)"))
+
+
+BUYER_COHORTS_SQL = """
+WITH counted AS (SELECT user_id, date_trunc('month', created_at)::DATE AS month, total FROM order_headers
+                 WHERE user_id IS NOT NULL AND created_at IS NOT NULL),
+first AS (SELECT user_id, min(month) AS cohort FROM counted GROUP BY user_id),
+cohorts AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY cohort),
+months AS (SELECT unnest(generate_series((SELECT min(month) FROM counted), (SELECT max(month) FROM counted), INTERVAL 1 MONTH))::DATE AS month)
+SELECT cohort, date_diff('month', cohort, months.month)::INT AS months_later, cohort_size, count(DISTINCT counted.user_id) AS buyers,
+       count(counted.user_id) AS orders, coalesce(sum(total), 0)::DECIMAL(20,2) AS revenue
+FROM cohorts JOIN months ON months.month >= cohort
+LEFT JOIN (counted JOIN first USING (user_id)) AS counted USING (cohort, month)
+GROUP BY ALL
+"""

@@ -18,7 +18,7 @@ READS = [
     "customers.user_cart", "customers.cart_view", "customers.review_feed", "customers.address_book",
     "customers.user_search", "customers.registered_emails",
     "content.blog_feed", "catalog.category_lookup", "orders.order_desk_search", "orders.reconcile_payments",
-    "orders.bought_together", "engagement.client_visits",
+    "orders.bought_together", "orders.buyer_cohorts", "engagement.client_visits",
 ]
 
 
