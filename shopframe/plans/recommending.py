@@ -41,7 +41,7 @@ class Ratings:
                                 ).drop("_a", "_ta", "_p", "_tp")
 
 
-def learn_ratings(ratings: DataFrame, penalty: float = 0.5) -> Ratings:
+def learn_ratings(ratings: DataFrame, penalty: float = 1.0) -> Ratings:
     """Learn from ``user_id``, ``product_id`` and ``rating``, one row per pair and at least one row.
 
     Means are drawn towards the overall mean where there are few ratings. What they leave unexplained is factorised by
