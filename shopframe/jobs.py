@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.operators.changes import ChangeSet
-from shopframe.plans import (accounts, catalog, content, customers, engagement, merchandising, ordering, orders,
-                             quality, recommending, snapshot)
+from shopframe.plans import (accounts, catalog, content, customers, engagement, forecasting, linking, merchandising, ordering,
+                             orders, quality, recommending, snapshot, staging)
 from shopframe.session import scratch_path
 from shopframe.sources import requests
 from shopframe.sources.tables import Shop, empty_table
@@ -434,3 +434,21 @@ def bought_together(spark: SparkSession, root: str) -> DataFrame:
 
 def client_visits(spark: SparkSession, root: str) -> DataFrame:
     return engagement.client_visits(_shop(spark, root))
+
+
+def link_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return linking.link_accounts(_shop(spark, root))
+
+
+def forecast_stock(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast; the products that run out and the error on held-out weeks are written beside it."""
+    found = forecasting.forecast_stock(_shop(spark, root))
+    target = output_folder(spark, "forecast_stock")
+    found.runs_out.write.parquet(os.path.join(target, "runs_out"))
+    found.error.write.parquet(os.path.join(target, "error"))
+    return found.weeks
+
+
+def load_staged_rows(spark: SparkSession, root: str, staged: dict[str, DataFrame]) -> DataFrame:
+    """Take over another shop's rows; returns which were accepted, and the rules that the others break."""
+    return _apply(spark, "load_staged_rows", staging.load_staged_rows(_shop(spark, root), staged))
