@@ -92,8 +92,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether every crawled page is allowed or blocked by its URL."""
-    return url_reputation.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+    """Whether every crawled page is allowed or blocked by its URL, given what the pages of its host turned out to be."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", url_reputation.is_spam(F.col("html")).alias("spam"))
+    return url_reputation.judge_urls(pages, URL_RULES, bad="spam")
 
 
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Words of pages that sell bets or medicines without a prescription.
+SPAM_WORDS = ("bets", "betting", "casino", "jackpot", "pills", "poker", "roulette", "slots", "viagra")
+#: A country's domain below which names are registered under a second label, as in ``co.uk``; else the last label.
+_SUFFIX = r"(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]*)"
+
+
 @dataclass(frozen=True)
 class Rule:
     """``block`` or allow a host, all its subdomains, and the paths that start with ``path``."""
@@ -43,6 +49,23 @@ def matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
+def public_suffix(host: Column) -> Column:
+    """The part of a host below which anyone can register a name."""
+    return F.regexp_extract(host, rf"(?:^|\.)({_SUFFIX})$", 1)
+
+
+def registered_domain(host: Column) -> Column:
+    """The public suffix with one more label, if there is one."""
+    return F.regexp_extract(host, rf"(?:^|\.)([^.]+\.{_SUFFIX}|[^.]*)$", 1)
+
+
+def is_spam(html: Column) -> Column:
+    """The outcome of a page, 1 or 0: whether its text has one of the words of ``SPAM_WORDS``; null without html.
+
+    Tags don't count, so a good page isn't blamed for the addresses that it links to."""
+    return F.regexp_replace(html, "<[^>]*>", " ").rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b").cast("int")
+
+
 def _prior(level: DataFrame, name: str) -> DataFrame:
     """Mean and strength of the beta prior that the groups' outcomes suggest, by the method of moments, per ``name``.
 
@@ -61,11 +84,11 @@ def host_reputation(pages: DataFrame, host: str, bad: str) -> DataFrame:
     """Posterior share of bad pages of every host, from pages whose ``bad`` is 0 or 1; null pages are unlabelled.
 
     A host's outcomes are shrunk towards its registered domain, the domain's towards its public suffix and the
-    suffix's towards all pages, each with the strength that the groups below it suggest. The registered domain is
-    the last two labels of the host, the suffix the last. Returns ``host``, ``share`` and ``deviation``.
+    suffix's towards all pages, each with the strength that the groups below it suggest. Returns ``host``, ``share`` and
+    ``deviation``.
     """
     level = (pages.groupBy(F.col(host).alias("host")).agg(F.coalesce(F.sum(bad), F.lit(0)).alias("bad"), F.count(bad).alias("n"))
-             .withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)))
+             .withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", public_suffix(F.col("host"))))
     told = level.where("n > 0")
     domains = told.groupBy("suffix", "domain").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     suffixes = domains.groupBy("suffix").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).withColumn("every", F.lit(1))

@@ -159,6 +159,27 @@ def test_url_verdicts(spark):
     assert url_reputation.judge_urls(pages.limit(0), queries.URL_RULES).count() == 0
 
 
+def test_hosts_of_spam_pages_are_blocked(spark, tmp_path):
+    """Pages made up for the test: one host sells bets, one mentions them once, one only links to them."""
+    html = {"w.spam.co.uk": "<p>Free BETS today", "m.good.co.uk": "<p>alphabets</p>", "linked.com": '<a href="http://casino.com">here</a>'}
+    rows = [(i, f"http://{host}/{i}", text) for i, (host, text) in enumerate(list(html.items()) * 30)]
+    rows += [(900, "http://m.good.co.uk/x", "<p>the casino burned down"), (901, "http://w.spam.co.uk/new", None), (902, None, "pills"),
+             (903, "http://w.spam.net/", "bets")]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.page_verdicts(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        assert r["verdict"] == ("block" if r["host"] in ("w.spam.co.uk", "w.spam.net") else "allow"), r
+
+
+def test_registered_domains(spark):
+    hosts = {"a.b.co.uk": ("b.co.uk", "co.uk"), "myco.uk": ("myco.uk", "uk"), "x.y.example.com": ("example.com", "com"), "co.uk": ("co.uk", "co.uk"),
+             "localhost": ("localhost", "localhost"), "": ("", ""), "b.com.au": ("b.com.au", "com.au")}
+    found = spark.createDataFrame([(h,) for h in hosts], "h string").select(
+        "h", url_reputation.registered_domain(F.col("h")), url_reputation.public_suffix(F.col("h"))).collect()
+    assert {h: (d, s) for h, d, s in found} == hosts
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(900, 8)).round(2)
