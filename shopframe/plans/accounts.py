@@ -140,7 +140,7 @@ def set_default_address(shop: Shop) -> ChangeSet:
     owned = shop.addresses.select(F.col("id").alias("address_id"), "user_id").withColumn("_owned", F.lit(True))
     reqs = reqs.join(owned, ["address_id", "user_id"], "left")
     reason = first_reason((F.col("malformed"), "malformed"), (F.col("_owned").isNull(), "not_owner"))
-    report = reqs.select("seq", "address_id", "user_id", reason.isNull().alias("accepted"), reason.alias("reason"))
+    report = settle(reqs.select("seq", "address_id", "user_id", reason.isNull().alias("accepted"), reason.alias("reason")))
     chosen = (report.where(F.col("accepted")).groupBy("user_id")
               .agg(F.max_by("address_id", "seq").alias("_chosen")))
     addrs = shop.addresses.join(chosen, "user_id", "left")
@@ -226,13 +226,12 @@ def audit_otp(shop: Shop, lifetime_minutes: int = 5) -> ChangeSet:
     out = reqs.join(labelled, "seq", "left")
     result = (F.when(F.col("malformed"), "malformed").when(F.col("account_id").isNull(), "unknown_user")
               .when(F.col("op") == "issue", "issued").otherwise(F.col("_result")))
-    report = out.select("seq", "op", "email", result.alias("result"))
+    out = settle(out.select("seq", "op", "email", "account_id", result.alias("result")))
     # Final code per account: the last epoch's code unless a success cleared it.
     last_issue = (known.where(F.col("op") == "issue").groupBy("account_id")
                   .agg(F.max_by(F.struct("otp", (F.col("ts") + lifetime).alias("exp")), "seq").alias("_last"),
                        F.max("seq").alias("_last_issue_seq")))
-    last_success = (report.where(F.col("result") == "success").join(reqs.select("seq", "account_id"), "seq")
-                    .groupBy("account_id").agg(F.max("seq").alias("_last_success")))
+    last_success = out.where(F.col("result") == "success").groupBy("account_id").agg(F.max("seq").alias("_last_success"))
     acc = shop.accounts.join(last_issue, F.col("id") == last_issue["account_id"], "left").drop("account_id")
     acc = acc.join(last_success, F.col("id") == last_success["account_id"], "left").drop("account_id")
     cleared = F.col("_last_success").isNotNull() & (F.col("_last_success") > F.coalesce(F.col("_last_issue_seq"), F.lit(-1)))
@@ -241,7 +240,7 @@ def audit_otp(shop: Shop, lifetime_minutes: int = 5) -> ChangeSet:
         F.when(cleared, None).when(F.col("_last").isNotNull(), F.col("_last.otp")).otherwise(F.col("otp_code")).alias("otp_code"),
         F.when(cleared, None).when(F.col("_last").isNotNull(), F.col("_last.exp")).otherwise(F.col("otp_expires_at")).alias("otp_expires_at"),
         "created_at").select(*shop.accounts.columns)
-    return ChangeSet(report, {"accounts": accounts})
+    return ChangeSet(out.drop("account_id"), {"accounts": accounts})
 
 
 USER_FIELDS = ("name", "email", "phone", "gender", "role")

@@ -26,23 +26,17 @@ def user_cart(shop: Shop) -> DataFrame:
 
 def cart_view(shop: Shop) -> DataFrame:
     """Every cart with its unit count and enriched lines of existing products."""
-    items = shop.cart_items.select(F.col("id").alias("item_id"), "cart_id", "product_id", "quantity")
-    prods = shop.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
-                                 "discount_price", "category_id")
-    lines = items.join(prods, "product_id")
-    cats = shop.categories.select(F.col("id").alias("_cid"), F.col("name").alias("category_name"))
-    lines = lines.join(cats, lines["category_id"] == cats["_cid"], "left").drop("_cid")
-    imgs = lead_images(shop)
-    lines = lines.join(imgs, lines["product_id"] == imgs["_img_pid"], "left").drop("_img_pid")
-    nested = nesting.nest(lines, "cart_id", "item_id",
-                          [F.col("item_id").alias("id"), "product_id", "quantity", "product_name",
-                           "discount_price", "category_name", F.col("_lead_image").alias("image_url")], "items")
-    units = lines.groupBy("cart_id").agg(F.sum("quantity").alias("total_products"))
+    # Products meet their categories and images first, so the cart lines are joined only once.
+    cats = shop.categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
+    prods = shop.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "discount_price", "category_id")
+    prods = prods.join(cats, "category_id", "left").join(lead_images(shop), F.col("product_id") == F.col("_img_pid"), "left")
+    lines = shop.cart_items.select("id", "cart_id", "product_id", "quantity").join(prods, "product_id")
+    nested = nesting.nest(lines, "cart_id", "id", ["id", "product_id", "quantity", "product_name", "discount_price", "category_name",
+                                                   F.col("_lead_image").alias("image_url")], "items")
     carts = shop.carts.select(F.col("id").alias("cart_id"), "user_id")
-    out = nesting.attach(carts, nested, "cart_id", "cart_id", "items", CART_ITEM)
-    out = out.join(units, "cart_id", "left")
-    return out.select("cart_id", "user_id", F.coalesce("total_products", F.lit(0)).cast("bigint").alias("total_products"),
-                      "items")
+    units = F.aggregate("items", F.lit(0).cast("bigint"), lambda total, item: total + F.coalesce(item["quantity"], F.lit(0)))
+    return nesting.attach(carts, nested, "cart_id", "cart_id", "items", CART_ITEM).select(
+        "cart_id", "user_id", units.alias("total_products"), "items")
 
 
 def review_feed(shop: Shop) -> DataFrame:

@@ -259,20 +259,18 @@ def apply_gateway_status(shop: Shop, updates: DataFrame | None = None) -> Change
     pays = shop.payments.where(F.col("transaction_id").isNotNull()).select(
         F.col("id"), F.col("transaction_id").alias("reference"))
     to_orders = (upd.where(F.col("status").isin(*schemas.ORDER_STATUSES)).join(heads, "reference")
-                 .groupBy("id").agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("last_seq"),
-                                    F.max("ts").alias("changed_at"))
+                 .groupBy("id").agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("last_seq"))
                  .withColumn("entity", F.lit("order")))
     to_pays = (upd.where((F.col("origin") == "poll") & F.col("status").isin(*schemas.PAYMENT_STATUSES))
                .join(pays, "reference")
-               .groupBy("id").agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("last_seq"),
-                                  F.max("ts").alias("changed_at"))
+               .groupBy("id").agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("last_seq"))
                .withColumn("entity", F.lit("payment")))
-    result = to_orders.unionByName(to_pays)
+    result = settle(to_orders.unionByName(to_pays))
     report = result.select("entity", "id", "status", "last_seq")
-    o = to_orders.select(F.col("id").alias("_oid"), F.col("status").alias("_new"))
+    o = result.where("entity = 'order'").select(F.col("id").alias("_oid"), F.col("status").alias("_new"))
     new_heads = (shop.order_headers.join(o, F.col("id") == o["_oid"], "left")
                  .withColumn("status", F.coalesce("_new", "status")).select(*shop.order_headers.columns))
-    p = to_pays.select(F.col("id").alias("_pid"), F.col("status").alias("_new"))
+    p = result.where("entity = 'payment'").select(F.col("id").alias("_pid"), F.col("status").alias("_new"))
     new_pays = (shop.payments.join(p, F.col("id") == p["_pid"], "left")
                 .withColumn("payment_status", F.coalesce("_new", "payment_status")).select(*shop.payments.columns))
     return ChangeSet(report, {"order_headers": new_heads, "payments": new_pays}, {"rejected_updates": rejected})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopframe.operators import nesting, ordering, scan
+from shopframe.operators.changes import settle
 from shopframe.sources.tables import Shop
 
 HISTORY_ITEM = ("struct<product_id:bigint,name:string,discount_price:decimal(10,2),quantity:int,"
@@ -33,10 +34,10 @@ def enriched_lines(shop: Shop, headers: DataFrame, with_rating: bool) -> DataFra
     lines = shop.order_lines.where(F.col("product_id").isNotNull()).select(
         F.col("id").alias("line_id"), "order_id", "product_id", "quantity", F.col("price").alias("line_price"))
     lines = lines.join(headers.select("order_id", "user_id"), "order_id")
+    # Products meet their images first, so the lines, many of which may name the same product, are joined only once.
     prods = shop.products.select(F.col("id").alias("product_id"), "name", "discount_price", "stock")
+    prods = prods.join(lead_images(shop), F.col("product_id") == F.col("_img_pid"), "left").drop("_img_pid")
     out = lines.join(prods, "product_id")
-    imgs = lead_images(shop)
-    out = out.join(imgs, out["product_id"] == imgs["_img_pid"], "left").drop("_img_pid")
     if with_rating:
         revs = shop.reviews.select(F.col("user_id").alias("_ru"), F.col("product_id").alias("_rp"),
                                    F.col("rating").alias("_rating"))
@@ -53,6 +54,17 @@ def _nest_items(lines: DataFrame, image_name: str, with_rating: bool) -> DataFra
     return nesting.nest(lines, "order_id", "line_id", fields, "items")
 
 
+def _listed_newest_first(shop: Shop, orders: DataFrame) -> DataFrame:
+    """The orders that have a line whose product exists, with their ``items`` and ``position``, newest first.
+
+    Only ids and times are sorted over all tasks; the items join the positions by order."""
+    known = shop.order_lines.join(shop.products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    listed = orders.select("order_id", "created_at").join(known.select("order_id"), "order_id", "left_semi")
+    place = ordering.global_position(listed, [F.col("created_at").desc_nulls_first(), F.col("order_id").desc()]).drop("created_at")
+    items = _nest_items(enriched_lines(shop, orders, False), "image", False)
+    return orders.join(place, "order_id").join(items, "order_id")
+
+
 def order_history(shop: Shop) -> DataFrame:
     """Each user's orders (with at least one listed line), newest first, with
     enriched items and the buyer's own rating."""
@@ -93,10 +105,8 @@ def order_search(shop: Shop, status: str | None = "delivered") -> DataFrame:
     users = shop.accounts.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"))
     headers = headers.select(F.col("id").alias("order_id"), "user_id", "status", "total", "payment_method",
                              "created_at").join(users, "user_id")
-    items = _nest_items(enriched_lines(shop, headers, False), "image", False)
-    listed = headers.join(items, "order_id")
-    ranked = ordering.global_position(listed, [F.col("created_at").desc_nulls_first(), F.col("order_id").desc()])
-    return ranked.select(F.col("position").cast("int").alias("position"), "order_id", "user_name", "status", "total", "payment_method",
+    return _listed_newest_first(shop, settle(headers)).select(
+        F.col("position").cast("int").alias("position"), "order_id", "user_name", "status", "total", "payment_method",
                          "created_at", "items")
 
 
@@ -199,15 +209,11 @@ def order_desk_search(shop: Shop, name: str = "an", payment_method: str = "Phone
         & F.col("created_at").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
     headers = headers.select(F.col("id").alias("order_id"), "user_id", "status", "total", "payment_method", "created_at")
     found = headers.join(users, "user_id").join(shop.order_lines.select("order_id"), "order_id", "left_semi").checkpoint()
-    place = ordering.global_position(
-        found.select("order_id", "created_at").join(enriched_lines(shop, found, False), "order_id", "left_semi"),
-        [F.col("created_at").desc(), F.col("order_id").desc()]).drop("created_at")
     total = found.agg(F.count("*").alias("total_orders")).scalar()
     left = F.col("total_orders") - page_size * F.ceil(F.col("position") / page_size)
-    return (found.join(place, "order_id").join(_nest_items(enriched_lines(shop, found, False), "image", False), "order_id")
-            .withColumn("total_orders", total).select(
-                "position", "order_id", "user_name", "status", "total", "payment_method", "created_at", "total_orders",
-                F.greatest(left, F.lit(0)).cast("bigint").alias("orders_left"), "items"))
+    return _listed_newest_first(shop, found).withColumn("total_orders", total).select(
+        "position", "order_id", "user_name", "status", "total", "payment_method", "created_at", "total_orders",
+        F.greatest(left, F.lit(0)).cast("bigint").alias("orders_left"), "items")
 
 
 def reconcile_payments(shop: Shop) -> DataFrame:
