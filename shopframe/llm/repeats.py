@@ -203,7 +203,20 @@ def covered(size: int, starts: np.ndarray, windows: np.ndarray, length: int) ->
 def removal(docs: DataFrame, key: str, text: str, unit: str, length: int, keep_first: bool, cut, result: str,
             schema: pa.Schema) -> DataFrame:
     """Join every text with its repeated windows and let ``cut(text, starts, windows)`` make the result's
-    columns; without repeats the two arrays are None."""
+    columns; without repeats the two arrays are None.
+
+    Different texts may share a key. They are then told apart by a hash of the text, and the one with the lower hash counts
+    as the earlier. Where keys are unique they stay as they are, as they make up much of what is shuffled.
+    """
+    if docs.groupBy(key).count().where("count > 1").isEmpty():
+        return _removal(docs, key, text, unit, length, keep_first, cut, result, schema)
+    apart = docs.select(F.struct(F.col(key).alias("own"), F.xxhash64(text).alias("mark")).alias("key"), F.col(text).alias("text"))
+    found = _removal(apart, "key", "text", unit, length, keep_first, cut, result, schema)
+    return found.select(F.col("key.own").alias(key), *schema.names)
+
+
+def _removal(docs: DataFrame, key: str, text: str, unit: str, length: int, keep_first: bool, cut, result: str,
+             schema: pa.Schema) -> DataFrame:
     spans = settled(repeated_windows(docs, key, text, unit, length, keep_first))
     per_text = spans.groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
     kind = docs.schema[key].dataType.simpleString()

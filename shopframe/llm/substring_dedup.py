@@ -17,7 +17,8 @@ def remove_earlier_passages(docs: DataFrame, key: str = "doc_id", text: str = "t
 
     Words are what stands between ASCII white space. Returns one row per text: ``key``, ``kept`` (the words
     left, joined by one space), ``n_words`` and ``n_removed``. A null text has no words; texts under ``length``
-    words keep all of them; other columns are ignored.
+    words keep all of them; other columns are ignored. Repeated rows count as one text: none is earlier than the other.
+    Of different texts with the same ``key``, either may count as the earlier, whatever the order of rows.
     """
 
     def cut(body: bytes, starts: np.ndarray | None, windows: np.ndarray | None) -> tuple:

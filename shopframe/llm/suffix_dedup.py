@@ -15,8 +15,8 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Returns one row per text: ``key``, ``kept`` (the remaining bytes), ``n_bytes`` and ``removed`` (the maximal
     removed byte ranges, end exclusive). Strings are judged on the input, so all their copies go. A null text
-    counts as empty; empty and short texts stay as they are; exact copies of a long text are emptied; other
-    columns are ignored.
+    counts as empty; empty and short texts stay as they are; exact copies of a long text are emptied, also if they share
+    their ``key``; other columns are ignored.
     """
 
     def cut(body: bytes, starts: np.ndarray | None, windows: np.ndarray | None) -> tuple:

@@ -72,6 +72,22 @@ def test_earlier_passages(spark, seed):
         assert (found[d]["n_words"], found[d]["n_removed"]) == (len(tokens), sum(gone))
 
 
+def test_texts_that_share_an_id(spark):
+    """Every text gets one of three ids; the expected result comes from ids in the order that the operator states."""
+    rows = [(i % 3, t, "extra") for i, (_, t, _) in enumerate(sorted(texts(4), key=repr))]
+    marked = [tuple(r) for r in frame(spark, rows).selectExpr("doc_id", "xxhash64(text) mark", "text").distinct().collect()]
+    own = [(n, t, i) for n, (i, _, t) in enumerate(sorted(marked, key=lambda r: r[:2]))]
+    ids = {n: i for n, _, i in own}
+    found = {(r["doc_id"], r["kept"], r["n_words"]) for r in remove_earlier_passages(frame(spark, rows), length=6).collect()}
+    assert found == {(ids[d], b" ".join(t for t, g in zip(tokens, gone) if not g).decode(), len(tokens))
+                     for d, (tokens, gone) in expected(own, bytes.split, 6, True).items()}
+    cut = remove_repeated_bytes(frame(spark, rows), length=21).collect()
+    assert len(cut) == len(rows)
+    numbered = [(n, t, "") for n, (_, t, _) in enumerate(rows)]
+    assert sorted((r["doc_id"], bytes(r["kept"])) for r in cut) == sorted(
+        (rows[d][0], bytes(t for t, g in zip(tokens, gone) if not g)) for d, (tokens, gone) in expected(numbered, list, 21, False).items())
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(frame(spark, [])).count() == 0
     assert remove_earlier_passages(frame(spark, [])).count() == 0
