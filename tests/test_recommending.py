@@ -3,6 +3,9 @@
 import random
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
+
 from shopframe.plans import recommending
 from tests.builders import make_shop
 
@@ -35,3 +38,25 @@ def test_recommendations(spark, tmp_path, monkeypatch):
     measured = error.first()
     assert measured["error"] < 0.6 * measured["error_of_mean"]
     assert recommending.recommend_products(make_shop(spark, str(tmp_path / "none")))[0].count() == 0
+
+
+def test_groups_of_similar_products_hide_none_of_the_best(monkeypatch):
+    """Few products are looked at, yet the best are those of a full comparison, with ties by id and without known ones."""
+    monkeypatch.setattr(recommending, "SIMILAR", 8)
+    monkeypatch.setattr(recommending, "TOGETHER", 50)
+    rng = np.random.default_rng(3)
+    wish, taste, bias = (rng.normal(scale=8, size=size).round() / 8 for size in ((120, 3), (900, 3), 900))  # added without rounding
+    wish[:5] = 0  # only biases count for these, so many products tie
+    ids, place = rng.permutation(5000)[:900], rng.permutation(900) + 1
+    known = [rng.choice(1000, 30, replace=False) + 1 if user % 7 else None for user in range(120)]
+    compared = []
+    largest = np.argsort
+    monkeypatch.setattr(np, "argsort", lambda a, *args, **kind: compared.append(a.size if a.ndim == 2 else 0) or largest(a, *args, **kind))
+    found = recommending._best(
+        pa.table({"user_id": np.arange(120), "bias": np.zeros(120), "taste": pa.array(wish.tolist()), "known": pa.array(known, pa.list_(pa.int64()))}),
+        pa.table({"product_id": ids, "place": place, "bias": bias, "taste": pa.array(taste.tolist())}), 10).to_pylist()
+    assert sum(compared) < 120 * 900 / 3
+    for user in range(120):
+        score = wish[user] @ taste.T + bias
+        wanted = sorted((-s, i) for s, i, p in zip(score, ids, place) if known[user] is None or p not in known[user])[:10]
+        assert [(-r["score"], r["product_id"]) for r in found if r["user_id"] == user] == wanted
