@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from shopframe import schemas
 from shopframe.operators.changes import ChangeSet
 from shopframe.plans import accounts, content, engagement, merchandising, ordering
+from shopframe.sources.requests import LOG_COLUMNS
 from shopframe.sources.tables import Shop, table_path
 
 # The order in which the change jobs are applied: accounts and their carts and
@@ -73,19 +74,28 @@ def refresh_site_from_log(shop: Shop, target: str) -> DataFrame:
     return apply_steps(shop, target, SITE_STEPS, SITE_TABLES)
 
 
+def _log_by_route(shop: Shop, path: str) -> DataFrame:
+    """The request log, stored so that a filter on ``route`` reads only these requests."""
+    log = shop.api_requests.select(*LOG_COLUMNS)
+    # Rows of a route go together, but a frequent route is split over several tasks and files.
+    log.hint("rebalance", "route").write.partitionBy("route").parquet(path)
+    return shop.spark.read.schema(log.schema).parquet(path).select(*LOG_COLUMNS)
+
+
 def apply_steps(shop: Shop, target: str, steps: list[tuple[str, Callable[[Shop], ChangeSet]]],
                 tables: dict[str, StructType]) -> DataFrame:
     """Apply each change job of ``steps`` to the snapshot left by the
     previous one. Every step's changed tables are written under
     ``target/steps/<job>/`` and read back, so the next step starts from a
     short lineage; the next snapshot goes to ``target/snapshot``, where ``Shop`` can open it.
+    The log is first dealt into a folder per route, ``target/log``, as each job reads only its own routes.
 
     Returns all rejections: job, seq and reason (for the one-time-code audit,
     every result other than issued or success). Jobs that report the rows they
     changed instead of each request give theirs as side outputs named ``rejected_*``.
     """
     spark = shop.spark
-    current = shop
+    current = shop.with_tables(api_requests=_log_by_route(shop, os.path.join(target, "log")))
     rejections = []
     for name, job in steps:
         changes = job(current)

@@ -1,5 +1,7 @@
 """Rejections of jobs that report changed rows instead of requests."""
 
+import os
+
 from shopframe import schemas
 from shopframe.plans import engagement, ordering, snapshot
 from tests.builders import make_shop, request
@@ -19,3 +21,21 @@ def test_refresh_lists_rejected_likes_and_gateway_updates(spark, tmp_path):
     assert sorted((r["job"], r["seq"], r["reason"]) for r in found.collect()) == [
         ("apply_gateway_status", 4, "malformed"), ("like_counters", 6, "malformed"),
         ("replay_likes", 2, "unauthenticated"), ("replay_likes", 3, "invalid")]
+
+
+def test_jobs_read_only_their_routes(spark, tmp_path):
+    """One request has a broken file in place of its rows; only a job of another route can still run."""
+    shop = make_shop(spark, str(tmp_path / "shop"), api_requests=[
+        request("POST /likes/:id", "/likes/3", {"target_type": "blog"}, seq=1), request("GET /product/products", "/product/products", seq=2)])
+    seen = []
+
+    def likes(shop):
+        for folder, _, files in os.walk(tmp_path / "next" / "log"):
+            if "GET" in folder:
+                for name in files:
+                    (tmp_path / "next" / "log" / folder / name).write_bytes(b"not a table")  # damaged for the test
+                    seen.append(name)
+        return engagement.replay_likes(shop)
+
+    found = snapshot.apply_steps(shop, str(tmp_path / "next"), [("replay_likes", likes)], {})
+    assert seen and [(r["seq"], r["reason"]) for r in found.collect()] == [(1, "unauthenticated")]
